@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.operators.windows import MEASURES, flatten_window
+from dockstats.operators.windows import flatten_window, measures
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -113,6 +113,6 @@ def replayed_window_stats(
     keys = list(keys or [])
     marks = file_watermarks(events, delay)
     kept = window_pairs(events, marks).where(~F.col("late"))
-    stats = flatten_window(kept.groupBy("window", *keys, "stationcode", "name").agg(*MEASURES))
+    stats = flatten_window(kept.groupBy("window", *keys, "stationcode", "name").agg(*measures()))
     final = events.where(F.col("ts").isNotNull()).select((F.max("ts") - _interval(delay)).alias("w"))
     return stats.where(F.col("window_end") <= final.scalar())

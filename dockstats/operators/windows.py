@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from dockstats import schemas
 
-MEASURES = [
-    F.avg("available_bikes").alias("avg_available_bikes"),
-    F.avg("available_bike_stands").alias("avg_available_stands"),
-]
+def measures() -> list:
+    """Mean bikes and mean free docks, ignoring nulls."""
+    return [
+        F.avg("available_bikes").alias("avg_available_bikes"),
+        F.avg("available_bike_stands").alias("avg_available_stands"),
+    ]
 
 
 def window_stats(
@@ -32,7 +34,7 @@ def window_stats(
     return (
         events.where(F.col("ts").isNotNull())
         .groupBy(F.window("ts", size, slide).alias("window"), *keys, "stationcode", "name")
-        .agg(*MEASURES)
+        .agg(*measures())
     )
 
 
