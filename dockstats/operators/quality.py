@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.functions.json_fields import is_object, present_with_wrong_type
 from dockstats.functions.stamps import parse_stamp, utc_date
 from dockstats.sources.landing import non_blank
 
@@ -106,31 +105,84 @@ REASON_MALFORMED = "malformed"
 REASON_TYPE = "type_mismatch"
 REASON_STAMP = "bad_stamp"
 
+_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
-def line_reason(line: Column) -> Column:
-    """The first failing check of a landed line, or null when it is clean."""
-    v = F.try_parse_json(line)
-    wrong = [present_with_wrong_type(v, f"$.{f.name}", f.dataType) for f in schemas.SNAPSHOT.fields]
+
+def _number(t: Column) -> Column:
+    return t.isin(_INTEGER_TYPES) | t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL(")
+
+
+def _present(t: Column) -> Column:
+    return t.isNotNull() & (t != F.lit("VOID"))
+
+
+def _reason_from_types(t: Column, line: Column) -> Column:
+    """The first failing check, given the struct of per-field JSON types."""
+    wrong = []
+    for f in schemas.SNAPSHOT.fields:
+        ty = t[f"t_{f.name}"]
+        kind = f.dataType.simpleString()
+        if kind in ("int", "bigint"):
+            ok = ty.isin(_INTEGER_TYPES) & t[f"r_{f.name}"]
+        elif kind == "string":
+            ok = ty == F.lit("STRING")
+        else:
+            leaves_ok = [~_present(t[f"t_position_{leaf}"]) | _number(t[f"t_position_{leaf}"]) for leaf in ("lat", "lng")]
+            ok = ty.startswith("OBJECT<") & leaves_ok[0] & leaves_ok[1]
+        wrong.append(_present(ty) & ~F.coalesce(ok, F.lit(False)))
     any_wrong = wrong[0]
     for w in wrong[1:]:
         any_wrong = any_wrong | w
-    stamp_text = F.when(F.schema_of_variant(F.variant_get(v, "$.collection_timestamp", "variant")) == "STRING",
-                        F.variant_get(v, "$.collection_timestamp", "string"))
+    is_object = F.coalesce(t["top"].startswith("OBJECT<"), F.lit(False))
+    stamp_ok = (t["t_collection_timestamp"] == F.lit("STRING")) & parse_stamp(t["stamp"]).isNotNull()
     return (
-        F.when(~non_blank(line) | ~is_object(v), F.lit(REASON_MALFORMED))
+        F.when(~non_blank(line) | ~is_object, F.lit(REASON_MALFORMED))
         .when(any_wrong, F.lit(REASON_TYPE))
-        .when(parse_stamp(stamp_text).isNull(), F.lit(REASON_STAMP))
+        .when(~F.coalesce(stamp_ok, F.lit(False)), F.lit(REASON_STAMP))
     )
 
 
+def _types_of(v: Column) -> Column:
+    """Struct of the JSON type name of every declared field (and position
+    leaf), the in-range flags of the integer fields and the stamp text."""
+    parts = [F.schema_of_variant(F.variant_get(v, f"$.{f.name}", "variant")).alias(f"t_{f.name}")
+             for f in schemas.SNAPSHOT.fields]
+    parts += [F.schema_of_variant(F.variant_get(v, f"$.position.{leaf}", "variant")).alias(f"t_position_{leaf}")
+              for leaf in ("lat", "lng")]
+    parts += [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).isNotNull().alias(f"r_{f.name}")
+              for f in schemas.SNAPSHOT.fields if f.dataType.simpleString() in ("int", "bigint")]
+    parts += [F.variant_get(v, "$.collection_timestamp", "string").alias("stamp"),
+              F.schema_of_variant(v).alias("top")]
+    return F.struct(*parts)
+
+
+def line_reason(line: Column) -> Column:
+    """The first failing check of a landed line, or null when it is clean.
+
+    The line is parsed once and each field's type derived once: both are
+    bound as lambda arguments, so the expression stays one parse per
+    evaluation even where the optimizer copies it into a pushed-down filter.
+    """
+    return F.transform(
+        F.array(F.try_parse_json(line)),
+        lambda v: F.transform(F.array(_types_of(v)), lambda t: _reason_from_types(t, line))[0],
+    )[0]
+
+
+def with_line_reason(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``reason`` (null for clean lines) to every landed line."""
+    return lines.withColumn("reason", line_reason(F.col(line_col)))
+
+
 def invalid_landed_lines(lines: DataFrame) -> DataFrame:
     """Landed lines failing a check, with the first failing reason."""
     return (
-        lines.select("file_name", "line_no", "contract", line_reason(F.col("line")).alias("reason"), "line")
+        with_line_reason(lines)
         .where(F.col("reason").isNotNull())
+        .select("file_name", "line_no", "contract", "reason", "line")
     )
 
 
 def valid_landed_lines(lines: DataFrame) -> DataFrame:
     """The complement of :func:`invalid_landed_lines`."""
-    return lines.where(line_reason(F.col("line")).isNull())
+    return with_line_reason(lines).where(F.col("reason").isNull()).drop("reason")

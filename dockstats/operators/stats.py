@@ -44,3 +44,18 @@ def global_stats_by(snapshots: DataFrame, keys: list[str]) -> DataFrame:
 def ingest_counts(snapshots: DataFrame) -> DataFrame:
     """Rows per contract and raw poll stamp, as reported after each poll."""
     return snapshots.groupBy("contract", "collection_timestamp").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def empty_full_share(snapshots: DataFrame) -> DataFrame:
+    """Per (stationcode, name): snapshots, and the shares of snapshots with no
+    bike (``empty_share``) and with no free dock (``full_share``), each over
+    the snapshots where that measure is known (null when none is)."""
+    def share(c):
+        known = F.count(c)
+        return F.when(known > 0, F.count(F.when(F.col(c) == 0, 1)) / known)
+
+    return snapshots.groupBy(F.col("number").alias("stationcode"), "name").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        share("available_bikes").alias("empty_share"),
+        share("available_bike_stands").alias("full_share"),
+    )

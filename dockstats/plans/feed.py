@@ -11,11 +11,11 @@ from dockstats.session import fresh_dir
 from dockstats.sources import feed
 from dockstats.sources.landing import land_snapshots, read_landed_json
 from dockstats.sources.store import Store, read_results, write_results
-from dockstats.sources.tables import read_table
+from dockstats.sources.tables import read_table, spread
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_payloads")
+    return spread(read_table(spark, root, "feed_payloads"))
 
 
 def explode_payloads(spark: SparkSession, root: str) -> DataFrame:

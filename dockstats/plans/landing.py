@@ -15,14 +15,14 @@ from dockstats.operators import quality, stats
 from dockstats.session import fresh_dir
 from dockstats.sources.landing import parse_snapshot_lines
 from dockstats.sources.store import Store, read_results, write_results
-from dockstats.sources.tables import read_table
+from dockstats.sources.tables import read_table, spread
 
 STATION_TABLE = "station_stats"
 GLOBAL_TABLE = "global_stats"
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "landed_lines")
+    return spread(read_table(spark, root, "landed_lines"))
 
 
 def landed_snapshots(lines: DataFrame) -> DataFrame:

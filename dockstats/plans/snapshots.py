@@ -259,3 +259,17 @@ def incremental_station_stats(spark: SparkSession, root: str, run_seconds: int =
     for r in arrival_runs(snapshots, run_seconds):
         table.apply(snapshots.where(run == F.lit(r)))
     return table.read()
+
+
+def station_empty_full_share(spark: SparkSession, root: str) -> DataFrame:
+    """How often each station had no bike or no free dock."""
+    return stats.empty_full_share(_snapshots(spark, root))
+
+
+STATION_EMPTY_FULL_SHARE_SQL = """
+SELECT number AS stationcode, name, count(*) AS snapshots,
+       CASE WHEN count(available_bikes) > 0
+            THEN count(CASE WHEN available_bikes = 0 THEN 1 END) / count(available_bikes) END AS empty_share,
+       CASE WHEN count(available_bike_stands) > 0
+            THEN count(CASE WHEN available_bike_stands = 0 THEN 1 END) / count(available_bike_stands) END AS full_share
+FROM station_snapshots GROUP BY number, name"""
