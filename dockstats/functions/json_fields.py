@@ -58,21 +58,6 @@ def typed_field(v: Column, path: str, dtype: DataType) -> Column:
     return F.when(type_matches(v, path, dtype), F.try_variant_get(v, path, dtype.simpleString()))
 
 
-def present_with_wrong_type(v: Column, path: str, dtype: DataType) -> Column:
-    """True when the field is present, not JSON null, and of the wrong type
-    (for structs, also when a present nested field has the wrong type)."""
-    t = _json_type(v, path)
-    present = t.isNotNull() & (t != F.lit("VOID"))
-    wrong = present & ~F.coalesce(type_matches(v, path, dtype), F.lit(False))
-    if isinstance(dtype, StructType):
-        nested = [present_with_wrong_type(v, f"{path}.{f.name}", f.dataType) for f in dtype.fields]
-        inner_wrong = nested[0]
-        for n in nested[1:]:
-            inner_wrong = inner_wrong | n
-        return wrong | (present & type_matches(v, path, dtype) & inner_wrong)
-    return wrong
-
-
 def typed_fields(v: Column, schema: StructType) -> list[Column]:
     """One typed column per declared top-level field, null unless ``v`` is an object."""
     obj = is_object(v)

@@ -17,17 +17,15 @@ def _col(c):
 
 def parse_stamp(c) -> Column:
     """Stamp text -> UTC timestamp; null unless exactly 15 characters of the
-    form ``yyyyMMdd_HHmmss`` naming a real calendar date and time."""
-    s = _col(c)
-
-    def part(pos, n):
-        return F.substring(s, pos, n).cast("int")
+    form ``yyyyMMdd_HHmmss`` naming a real calendar date and time.
 
+    The text is parsed with an explicit ``+0000`` offset, so the session time
+    zone plays no part; the shape check keeps the parse strict.
+    """
+    s = _col(c)
     return F.when(
-        s.rlike(_STAMP_SHAPE) & (part(14, 2) < 60),
-        F.try_make_timestamp(
-            part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2), F.lit("UTC")
-        ),
+        s.rlike(_STAMP_SHAPE),
+        F.try_to_timestamp(F.concat(s, F.lit("+0000")), F.lit("yyyyMMdd_HHmmssZ")),
     )
 
 
@@ -41,12 +39,10 @@ def utc_date(c) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def format_stamp(c) -> Column:
-    """Timestamp -> ``yyyyMMdd_HHmmss`` in UTC, fractional seconds dropped."""
-    secs = F.floor(F.unix_micros(_col(c)) / F.lit(1_000_000))
+def _stamp_of_seconds(secs: Column) -> Column:
     day_secs = F.pmod(secs, F.lit(86_400))
     return F.concat(
-        F.date_format(utc_date(c), "yyyyMMdd"),
+        F.date_format(F.date_from_unix_date(F.floor(secs / F.lit(86_400)).cast("int")), "yyyyMMdd"),
         F.lit("_"),
         F.format_string(
             "%02d%02d%02d",
@@ -55,3 +51,12 @@ def format_stamp(c) -> Column:
             (day_secs % 60).cast("int"),
         ),
     )
+
+
+def format_stamp(c) -> Column:
+    """Timestamp -> ``yyyyMMdd_HHmmss`` in UTC, fractional seconds dropped.
+
+    Calendar parts come from epoch arithmetic, so the session time zone
+    plays no part.
+    """
+    return _stamp_of_seconds(F.floor(F.unix_micros(_col(c)) / F.lit(1_000_000)))

@@ -127,9 +127,10 @@ def hourly_profile(frame: DataFrame, n: int | None = 15, hours: list[int] | None
     name, partially aggregated map-side.  ``hours=None`` discovers the hours
     present (an extra job).  ``n`` keeps the first names in code-point order.
     """
+    hour = F.col("hour") if "hour" in frame.columns else utc_hour("window_start").alias("hour")
     usable = frame.where(
         F.col("name").isNotNull() & F.col("window_start").isNotNull() & F.col(BIKES).isNotNull()
-    ).select("name", F.col("hour") if "hour" in frame.columns else utc_hour("window_start").alias("hour"), BIKES)
+    ).select("name", hour, BIKES)
     if hours is None:
         hours = sorted(r["hour"] for r in usable.select("hour").distinct().collect())
     profile = usable.groupBy("name").agg(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dockstats.operators import quality, views
 from dockstats.plans import _sql
+from dockstats.session import fresh_dir
+from dockstats.sources.store import Store, read_results, write_results
 from dockstats.sources.tables import read_table
 
 
@@ -186,8 +188,6 @@ def refresh_dashboard(frame: DataFrame, store_root: str, name: str | None = None
     other views see only the chosen name (``None``: all stations).  Returns
     one row per view with its row count and location.
     """
-    from dockstats.sources.store import Store, read_results, write_results
-
     spark = frame.sparkSession
     store = Store(store_root)
     write_results(frame, store, "window_frame", "overwrite")
@@ -211,9 +211,7 @@ def refresh_dashboard(frame: DataFrame, store_root: str, name: str | None = None
     return _view_counts(spark, store, listing)
 
 
-def _view_counts(spark: SparkSession, store, listing: DataFrame) -> DataFrame:
-    from dockstats.sources.store import read_results
-
+def _view_counts(spark: SparkSession, store: Store, listing: DataFrame) -> DataFrame:
     parts = [
         read_results(spark, store, v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view"), "rows")
         for v in DASHBOARD_VIEWS
@@ -224,6 +222,4 @@ def _view_counts(spark: SparkSession, store, listing: DataFrame) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     """Refresh every view from the stored documents into a new store."""
-    from dockstats.session import fresh_dir
-
     return refresh_dashboard(_frame(spark, root), fresh_dir(spark, "dashboard"), name)

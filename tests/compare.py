@@ -8,7 +8,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 TABLES = ("station_snapshots", "landed_lines", "feed_payloads", "window_documents", "events")
 
