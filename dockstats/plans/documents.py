@@ -202,22 +202,16 @@ def refresh_dashboard(frame: DataFrame, store_root: str, name: str | None = None
         "hourly_profile": views.hourly_profile(chosen, n=15),
         "window_preview": views.window_preview(chosen),
     }
-    rows = []
     for view in DASHBOARD_VIEWS:
         write_results(built[view], store, view, "overwrite")
-        path = f"{store.root.rstrip('/')}/{view}"
-        rows.append((view, path))
-    listing = spark.createDataFrame(rows, "view string, path string")
-    return _view_counts(spark, store, listing)
-
-
-def _view_counts(spark: SparkSession, store: Store, listing: DataFrame) -> DataFrame:
-    parts = [
-        read_results(spark, store, v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view"), "rows")
-        for v in DASHBOARD_VIEWS
-    ]
-    counts = views.union_all(parts)
-    return listing.join(counts, "view").select("view", "rows", "path")
+    return views.union_all(
+        [
+            read_results(spark, store, v).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(v).alias("view"), "rows", F.lit(f"{store.root.rstrip('/')}/{v}").alias("path")
+            )
+            for v in DASHBOARD_VIEWS
+        ]
+    )
 
 
 def dashboard_refresh(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
