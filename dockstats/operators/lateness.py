@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dockstats import schemas
 from dockstats.operators.windows import flatten_window, measures
+from dockstats.session import shared_dir
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -35,13 +36,18 @@ def file_watermarks(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """One row per landed file: ``file_name``, ``arrived_at``, ``rows``,
-    ``null_ts_rows`` and ``late_before`` = W(k-2) for its batch k (null while
-    nothing can be late)."""
+    ``null_ts_rows``, ``max_ts`` and ``late_before`` = W(k-2) for its batch k
+    (null while nothing can be late).  Runs one job to checkpoint the per-file
+    summary; the rest stays lazy."""
     files = events.groupBy("file_name", "arrived_at").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("ts").isNull(), 1)).alias("null_ts_rows"),
         F.max("ts").alias("fmax"),
     )
+    # One row per file, used three times below: checkpoint it (to the
+    # session's checkpoint folder) so the event table is scanned once for it.
+    shared_dir(events.sparkSession)
+    files = files.checkpoint(eager=True)
     files = files.withColumn("chunk", F.floor(F.unix_seconds("arrived_at") / F.lit(chunk_seconds)))
     in_chunk = Window.partitionBy("chunk").orderBy("arrived_at", "file_name")
     files = (
@@ -72,6 +78,7 @@ def file_watermarks(
         "arrived_at",
         "rows",
         "null_ts_rows",
+        F.col("fmax").alias("max_ts"),
         (through_k_minus_2 - _interval(delay)).alias("late_before"),
     )
 
@@ -114,5 +121,7 @@ def replayed_window_stats(
     marks = file_watermarks(events, delay)
     kept = window_pairs(events, marks).where(~F.col("late"))
     stats = flatten_window(kept.groupBy("window", *keys, "stationcode", "name").agg(*measures()))
-    final = events.where(F.col("ts").isNotNull()).select((F.max("ts") - _interval(delay)).alias("w"))
+    # The final watermark comes from the per-file maxima, whose aggregation
+    # the plan already computes (its exchange is reused), not from a rescan.
+    final = marks.select((F.max("max_ts") - _interval(delay)).alias("w"))
     return stats.where(F.col("window_end") <= final.scalar())
