@@ -71,22 +71,38 @@ class StreamReport:
 
 
 _RETENTION = "spark.sql.streaming.numRecentProgressUpdates"
+_SHUFFLE = "spark.sql.shuffle.partitions"
 
 
-def _start_and_wait(writer, spark: SparkSession) -> StreamReport:
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core, at most the session's
+    shuffle partitions.  A stream keeps this number for the life of its
+    checkpoint, and every micro-batch touches every state partition."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, int(spark.conf.get(_SHUFFLE))))
+
+
+def _start_and_wait(writer, spark: SparkSession, partitions: int | None = None) -> StreamReport:
     """Start a query, wait for it to drain what is available, and total its
-    progress (input rows and rows dropped by the watermark)."""
-    previous = spark.conf.get(_RETENTION, None)
-    # Keep every progress update of this run, not only the last hundred; the
-    # query copies the setting when it starts.
-    spark.conf.set(_RETENTION, str(1 << 30))
+    progress (input rows and rows dropped by the watermark).
+
+    The query copies the session's settings when it starts: it keeps every
+    progress update of the run (not only the last hundred) and, on its first
+    start, takes ``partitions`` state partitions; a restart keeps the number
+    recorded in its checkpoint.
+    """
+    overrides = {_RETENTION: str(1 << 30), _SHUFFLE: str(partitions or state_partitions(spark))}
+    previous = {k: spark.conf.get(k, None) for k in overrides}
+    for k, v in overrides.items():
+        spark.conf.set(k, v)
     try:
         query = writer.start()
     finally:
-        if previous is None:
-            spark.conf.unset(_RETENTION)
-        else:
-            spark.conf.set(_RETENTION, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -120,3 +120,20 @@ def test_file_watermarks_do_not_depend_on_chunking(spark, chunk_seconds):
         running.append(micros(ts) if not running else max(running[-1], micros(ts)))
         expected = None if k <= 2 else running[k - 3] - 600_000_000
         assert got[name] == expected, (k, name)
+
+
+def test_new_stream_takes_one_state_partition_per_core(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    for i in range(2):
+        _write(landing, i)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        run_window_stream(spark, landing, out, ck)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with open(os.path.join(ck, "offsets", "0")) as fh:
+        meta = json.loads(fh.read().splitlines()[1])
+    cores = spark.sparkContext.defaultParallelism
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == str(min(cores, 200))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
