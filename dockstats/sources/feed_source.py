@@ -3,7 +3,7 @@
     spark.dataSource.register(StationFeedSource)
     polls = (spark.read.format("stationfeed")
              .option("url", "https://feed.example/vls/v1/stations")
-             .option("contracts", "Lyon,Nantes")
+             .option("contracts", "Alpha,Beta")
              .option("api_key", key)
              .load())
 

@@ -41,5 +41,5 @@ def read_results(spark: SparkSession, store: Store, table: str) -> DataFrame:
 
 
 def from_rows(spark: SparkSession, rows: list[tuple], columns) -> DataFrame:
-    """A table from literal rows (for small reference tables and checks)."""
+    """A table from literal rows (for small lookup tables and checks)."""
     return spark.createDataFrame(rows, columns)

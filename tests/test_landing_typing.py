@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockstats import schemas
 from dockstats.plans import feed, landing
-from tests import reference_typing as ref
+from tests import typing_rules as ref
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
 
