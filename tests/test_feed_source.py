@@ -58,6 +58,7 @@ def test_failed_poll_hides_the_key(spark, scratch):
 
 
 def test_redact_removes_url_keys():
+    # The key below is made up for the test.
     msg = "404 for url https://feed.example/stations?apiKey=abc123&contract=X"
     assert "abc123" not in redact(msg)
     assert redact("token abc123 leaked", "abc123") == "token *** leaked"
