@@ -7,9 +7,11 @@ before the shuffle and never gathers its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockstats.functions.stamps import utc_date
+
 
 def station_stats(snapshots: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per (``keys`` +) ``(stationcode, name)``: largest capacity and mean
@@ -59,3 +61,26 @@ def empty_full_share(snapshots: DataFrame) -> DataFrame:
         share("available_bikes").alias("empty_share"),
         share("available_bike_stands").alias("full_share"),
     )
+
+
+def daily_turnover(events: DataFrame) -> DataFrame:
+    """Per (contract, stationcode, UTC day): polls with a bike count, and the
+    sum of absolute changes in bikes between consecutive polls of that day.
+
+    Repeated entries of one poll are first averaged into one value per
+    (contract, code, poll time), which also collapses a hub station listed
+    many times per poll.  The ordered step then runs per station and day, so
+    no group holds more than one day of polls.
+    """
+    polls = (
+        events.where(F.col("ts").isNotNull() & F.col("available_bikes").isNotNull())
+        .groupBy("contract", "stationcode", "ts")
+        .agg(F.avg("available_bikes").alias("bikes"))
+        .withColumn("day", utc_date("ts"))
+    )
+    order = Window.partitionBy("contract", "stationcode", "day").orderBy("ts")
+    steps = polls.withColumn("change", F.abs(F.col("bikes") - F.lag("bikes").over(order)))
+    return steps.groupBy("contract", "stationcode", "day").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.coalesce(F.sum("change"), F.lit(0.0)).alias("turnover"),
+    )

@@ -270,3 +270,21 @@ SELECT number AS stationcode, name, count(*) AS snapshots,
        CASE WHEN count(available_bike_stands) > 0
             THEN count(CASE WHEN available_bike_stands = 0 THEN 1 END) / count(available_bike_stands) END AS full_share
 FROM station_snapshots GROUP BY number, name"""
+
+
+def station_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bike turnover per station: how much its stock moved."""
+    return stats.daily_turnover(_events(spark, root, ["contract"]))
+
+
+STATION_TURNOVER_SQL = f"""
+WITH polls AS (
+    SELECT contract, number AS stationcode, ts, CAST(ts AS DATE) AS day, avg(available_bikes) AS bikes
+    FROM (SELECT *, {_sql.stamp_ts('collection_timestamp')} AS ts FROM station_snapshots) s
+    WHERE ts IS NOT NULL AND available_bikes IS NOT NULL
+    GROUP BY contract, number, ts),
+steps AS (
+    SELECT *, abs(bikes - lag(bikes) OVER (PARTITION BY contract, stationcode, day ORDER BY ts)) AS change
+    FROM polls)
+SELECT contract, stationcode, day, count(*) AS polls, coalesce(sum(change), 0.0) AS turnover
+FROM steps GROUP BY contract, stationcode, day"""
