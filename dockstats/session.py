@@ -16,12 +16,13 @@ def shared_dir(spark: SparkSession) -> str:
     session names none (a local session, as in tests) is a fresh local folder
     created and registered as the checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="dockstats-")
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder.
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -137,3 +137,24 @@ def test_new_stream_takes_one_state_partition_per_core(spark, scratch):
     cores = spark.sparkContext.defaultParallelism
     assert meta["conf"]["spark.sql.shuffle.partitions"] == str(min(cores, 200))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_ingest_counts_survive_a_restart(spark, scratch):
+    from dockstats.streaming.window_stream import run_ingest_counts
+
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    for i in range(3):
+        _write(landing, i)
+    run_ingest_counts(spark, landing, out, ck)
+    for i in range(3, len(FILES)):
+        _write(landing, i)
+    run_ingest_counts(spark, landing, out, ck)
+    again = run_ingest_counts(spark, landing, out, ck)
+    assert again.input_rows == 0
+    got = {(r.contract, r.collection_timestamp): r.rows for r in spark.read.parquet(out).collect()}
+    expected = {}
+    for rows in FILES:
+        for hhmm, *_ in rows:
+            key = ("Test", "20240101_" + hhmm.replace(":", "") + "00")
+            expected[key] = expected.get(key, 0) + 1
+    assert got == expected
