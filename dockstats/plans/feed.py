@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstats.operators import stats
@@ -71,10 +72,17 @@ def ingest_payloads(payloads: DataFrame, landing_root: str, store: Store) -> Ing
     count of each landed poll is appended to the count table.  Nothing is
     de-duplicated, so a rerun appends the same rows again.
     """
-    write_results(feed.rejected_payloads(payloads), store, "rejected_payloads", "append")
-    snapshots = feed.snapshots_from_payloads(payloads)
-    land_snapshots(snapshots, landing_root)
-    write_results(stats.ingest_counts(snapshots), store, "ingest_counts", "append")
+    # Three outputs read the same parsed bodies: parse once and keep the
+    # classified polls for the length of the job (spilling to disk as needed;
+    # lost blocks are recomputed from the polls).
+    classified = feed.classify_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_results(feed.rejections(classified), store, "rejected_payloads", "append")
+        snapshots = feed.stamped_snapshots(classified)
+        land_snapshots(snapshots, landing_root)
+        write_results(stats.ingest_counts(snapshots), store, "ingest_counts", "append")
+    finally:
+        classified.unpersist()
     return IngestResult(landing_root, store)
 
 

@@ -33,25 +33,37 @@ def with_payload_reason(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
 
 
+def classify_payloads(payloads: DataFrame) -> DataFrame:
+    """Parse every body once: ``contract``, ``collected_at``, ``body_chars``,
+    the parsed body ``_v`` and ``reason`` (null for landable arrays)."""
+    return with_payload_reason(payloads).select(
+        "contract",
+        "collected_at",
+        F.char_length("payload").cast("int").alias("body_chars"),
+        "_v",
+        "reason",
+    )
+
+
+def rejections(classified: DataFrame) -> DataFrame:
+    """Rejected bodies of a classified frame, with reason and length."""
+    return classified.where(F.col("reason").isNotNull()).select("contract", "collected_at", "reason", "body_chars")
+
+
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """Bodies that cannot be landed, with the reason and their length."""
-    return (
-        with_payload_reason(payloads)
-        .where(F.col("reason").isNotNull())
-        .select("contract", "collected_at", "reason", F.char_length("payload").cast("int").alias("body_chars"))
-    )
+    return rejections(classify_payloads(payloads))
 
 
-def explode_payloads(payloads: DataFrame) -> DataFrame:
-    """One typed row per element of every array body, with ``element_no``
-    (1-based).  Element fields follow the declared schema; extra fields drop."""
-    arrays = with_payload_reason(payloads).where(F.col("reason").isNull())
-    elements = arrays.select(
+def elements(classified: DataFrame) -> DataFrame:
+    """One typed row per element of every array body of a classified frame."""
+    arrays = classified.where(F.col("reason").isNull())
+    exploded = arrays.select(
         "contract",
         "collected_at",
         F.posexplode(F.variant_get("_v", "$", "array<variant>")).alias("_pos", "_e"),
     )
-    return elements.select(
+    return exploded.select(
         "contract",
         "collected_at",
         (F.col("_pos") + 1).cast("int").alias("element_no"),
@@ -59,6 +71,12 @@ def explode_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def explode_payloads(payloads: DataFrame) -> DataFrame:
+    """One typed row per element of every array body, with ``element_no``
+    (1-based).  Element fields follow the declared schema; extra fields drop."""
+    return elements(classify_payloads(payloads))
+
+
 def stamp_polls(payloads: DataFrame) -> DataFrame:
     """One row per distinct poll with the stamp every snapshot of it carries."""
     return (
@@ -73,10 +91,15 @@ def stamp(df: DataFrame, collected_at: str = "collected_at") -> DataFrame:
     return df.withColumn("collection_timestamp", format_stamp(collected_at))
 
 
+def stamped_snapshots(classified: DataFrame) -> DataFrame:
+    """Array bodies of a classified frame -> stamped snapshots in landing
+    layout (11 fields + contract)."""
+    return stamp(elements(classified)).select(*schemas.SNAPSHOT_FIELDS, "contract")
+
+
 def snapshots_from_payloads(payloads: DataFrame) -> DataFrame:
     """Array bodies -> stamped snapshots in landing layout (11 fields + contract)."""
-    exploded = stamp(explode_payloads(payloads))
-    return exploded.select(*schemas.SNAPSHOT_FIELDS, "contract")
+    return stamped_snapshots(classify_payloads(payloads))
 
 
 _KEY_PARAM = re.compile(r"(?i)(apikey|api_key|key|token)=([^&\s]+)")
