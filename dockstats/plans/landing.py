@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockstats.operators import quality, stats
 from dockstats.session import fresh_dir
@@ -69,9 +71,16 @@ def batch_global_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame, store: Store, quarantine: str = "quarantine", clean: str = "clean_lines") -> None:
     """Write failing lines (with their reason) and passing lines to two
-    separate tables."""
-    write_results(quality.invalid_landed_lines(lines), store, quarantine, "overwrite")
-    write_results(quality.valid_landed_lines(lines), store, clean, "overwrite")
+    separate tables.  Each line is checked once: the checked lines are kept
+    for both writes (spilling to disk as needed)."""
+    checked = quality.with_line_reason(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        failing = checked.where(F.col("reason").isNotNull())
+        write_results(failing.select("file_name", "line_no", "contract", "reason", "line"), store, quarantine,
+                      "overwrite")
+        write_results(checked.where(F.col("reason").isNull()).drop("reason"), store, clean, "overwrite")
+    finally:
+        checked.unpersist()
 
 
 def invalid_landed_lines(spark: SparkSession, root: str) -> DataFrame:
