@@ -34,14 +34,35 @@ def parse_snapshot_lines(df: DataFrame, line_col: str = "line", keep: list[str]
     )
 
 
+def _percent_decode(c: Column) -> Column:
+    """Decode %XX escapes, keeping a literal '+' (which form decoding would
+    turn into a space)."""
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+
+def landed_file_name() -> Column:
+    """The landed file's path below the landing root, as stored on disk
+    (``contract=<folder>/<file>``), from the file metadata of a scan."""
+    path = _percent_decode(F.col("_metadata.file_path"))
+    return F.regexp_extract(path, r"(contract=[^/]*/[^/]*)$", 1)
+
+
+def landed_contract() -> Column:
+    """The contract named by the landed file's folder: the folder name with
+    Spark's escaping of special characters undone."""
+    return _percent_decode(F.regexp_extract(landed_file_name(), r"^contract=([^/]*)/", 1))
+
+
 def read_landing_text(spark: SparkSession, root: str) -> DataFrame:
     """The landing zone's raw lines with ``contract``, ``file_name`` (relative
-    to the root) and ``line``.  Partition discovery adds ``contract``."""
+    to the root) and ``line``."""
     root = root.rstrip("/")
     df = spark.read.option("basePath", root).text(root)
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"(contract=[^/]*/[^/]*)$", 1)
-    return df.select(F.col("contract").cast("string").alias("contract"), rel.alias("file_name"), F.col("value").alias("line"))
+    return df.select(
+        F.col("contract").cast("string").alias("contract"),
+        landed_file_name().alias("file_name"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_landed_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from dockstats import schemas
 from dockstats.functions.json_fields import typed_fields
 from dockstats.operators.clean import clean_events
 from dockstats.operators.windows import flatten_window, window_stats
-from dockstats.sources.landing import non_blank
+from dockstats.sources.landing import landed_contract, landed_file_name, non_blank
 
 # Files older than this relative to the newest one are still read: history
 # replays span days and the default (7 days) would silently skip files.
@@ -37,10 +37,9 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.text(root.rstrip("/"))
-    path = F.url_decode(F.col("_metadata.file_path"))
     return raw.select(
-        F.regexp_extract(path, r"/contract=([^/]*)/[^/]*$", 1).alias("contract"),
-        F.regexp_extract(path, r"(contract=[^/]*/[^/]*)$", 1).alias("file_name"),
+        landed_contract().alias("contract"),
+        landed_file_name().alias("file_name"),
         F.col("value").alias("line"),
     )
 

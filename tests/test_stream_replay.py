@@ -158,3 +158,30 @@ def test_ingest_counts_survive_a_restart(spark, scratch):
             key = ("Test", "20240101_" + hhmm.replace(":", "") + "00")
             expected[key] = expected.get(key, 0) + 1
     assert got == expected
+
+
+def test_folder_names_with_special_characters(spark, scratch):
+    from dockstats.sources.landing import land_snapshots, read_landed_snapshots
+    from dockstats.streaming.window_stream import landing_stream
+
+    # Made-up contract names with characters that folder names escape.
+    names = ["a b+c:ü%", "Corabrück", "x=y"]
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "contract string, number int")
+    for f in ("contract_name", "name", "address", "status", "collection_timestamp"):
+        rows = rows.withColumn(f, F.lit(None).cast("string"))
+    for f in ("bike_stands", "available_bike_stands", "available_bikes"):
+        rows = rows.withColumn(f, F.lit(None).cast("int"))
+    rows = rows.withColumn("last_update", F.lit(None).cast("bigint")).withColumn(
+        "position", F.lit(None).cast("struct<lat:double,lng:double>"))
+    root = os.path.join(scratch, "landing")
+    land_snapshots(rows, root)
+    batch = {r.number: (r.contract, r.file_name) for r in read_landed_snapshots(spark, root).collect()}
+    assert {n: c for n, (c, _) in batch.items()} == dict(enumerate(names))
+    for _, f in batch.values():
+        assert os.path.exists(os.path.join(root, f))
+    out = os.path.join(scratch, "out")
+    q = (landing_stream(spark, root, None).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = {(r.contract, r.file_name) for r in spark.read.parquet(out).collect()}
+    assert streamed == set(batch.values())
