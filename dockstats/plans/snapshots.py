@@ -247,44 +247,19 @@ def arrival_runs(snapshots: DataFrame, run_seconds: int = 86_400) -> list[int]:
     return sorted(r[0] for r in snapshots.select(run.alias("run")).distinct().collect())
 
 
+def arrival_range(run: int, run_seconds: int = 86_400):
+    """Rows that arrived during run ``run``: a range on ``arrived_at`` that
+    reaches the Parquet scan as pushed filters."""
+    start = F.timestamp_seconds(F.lit(run * run_seconds))
+    end = F.timestamp_seconds(F.lit((run + 1) * run_seconds))
+    return (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
+
+
 def incremental_station_stats(spark: SparkSession, root: str, run_seconds: int = 86_400) -> DataFrame:
     """Apply the landed files day by day to a versioned station table, each
     run merging only files not applied before; the table after the last run."""
     snapshots = _snapshots(spark, root)
     table = StationStatsTable(spark, fresh_dir(spark, "incremental-stats"))
-    run = F.floor(F.unix_seconds("arrived_at") / F.lit(run_seconds))
     for r in arrival_runs(snapshots, run_seconds):
-        table.apply(snapshots.where(run == F.lit(r)))
+        table.apply(snapshots.where(arrival_range(r, run_seconds)))
     return table.read()
-
-
-def station_empty_full_share(spark: SparkSession, root: str) -> DataFrame:
-    """How often each station had no bike or no free dock."""
-    return stats.empty_full_share(_snapshots(spark, root))
-
-
-STATION_EMPTY_FULL_SHARE_SQL = """
-SELECT number AS stationcode, name, count(*) AS snapshots,
-       CASE WHEN count(available_bikes) > 0
-            THEN count(CASE WHEN available_bikes = 0 THEN 1 END) / count(available_bikes) END AS empty_share,
-       CASE WHEN count(available_bike_stands) > 0
-            THEN count(CASE WHEN available_bike_stands = 0 THEN 1 END) / count(available_bike_stands) END AS full_share
-FROM station_snapshots GROUP BY number, name"""
-
-
-def station_turnover(spark: SparkSession, root: str) -> DataFrame:
-    """Daily bike turnover per station: how much its stock moved."""
-    return stats.daily_turnover(_events(spark, root, ["contract"]))
-
-
-STATION_TURNOVER_SQL = f"""
-WITH polls AS (
-    SELECT contract, number AS stationcode, ts, CAST(ts AS DATE) AS day, avg(available_bikes) AS bikes
-    FROM (SELECT *, {_sql.stamp_ts('collection_timestamp')} AS ts FROM station_snapshots) s
-    WHERE ts IS NOT NULL AND available_bikes IS NOT NULL
-    GROUP BY contract, number, ts),
-steps AS (
-    SELECT *, abs(bikes - lag(bikes) OVER (PARTITION BY contract, stationcode, day ORDER BY ts)) AS change
-    FROM polls)
-SELECT contract, stationcode, day, count(*) AS polls, coalesce(sum(change), 0.0) AS turnover
-FROM steps GROUP BY contract, stationcode, day"""

@@ -51,3 +51,10 @@ def test_rankings_are_distributed_top_k(spark):
 def test_hourly_profile_is_one_aggregation(spark):
     plan = _plan(documents.hourly_profile_all_names(spark, data_root("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_incremental_runs_push_the_arrival_range(spark):
+    df = spark.read.parquet(f"{data_root('sf0.001')}/station_snapshots.parquet")
+    plan = _plan(df.where(snapshots.arrival_range(19786)))
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThanOrEqual(arrived_at" in pushed and "LessThan(arrived_at" in pushed
