@@ -61,7 +61,14 @@ def finalized_window_stats(events: DataFrame, delay: str = schemas.WATERMARK_DEL
 
 @dataclass
 class StreamReport:
-    """What a run of the stream did."""
+    """What a run of the stream did.
+
+    ``dropped_late`` is Spark's count of rows its watermark dropped: late
+    (row, window) pairs after map-side combining, so the late pairs of one
+    window and station within one micro-batch task count once.  The exact
+    number of late pairs per landed file is
+    :func:`dockstats.operators.lateness.late_row_report`.
+    """
 
     batches: int = 0
     input_rows: int = 0
@@ -102,11 +109,19 @@ def _start_and_wait(writer, spark: SparkSession, partitions: int | None = None)
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    query.awaitTermination()
+    # Spark keeps only recent progress updates; collect them while the query
+    # runs (a wait is shorter than a micro-batch), so no batch is missed.
+    progress = {}
+    while True:
+        done = query.awaitTermination(0.2)
+        for p in query.recentProgress:
+            progress[(p.get("batchId"), p.get("timestamp"))] = p
+        if done:
+            break
     if query.exception() is not None:
         raise query.exception()
     report = StreamReport(query_ids=[str(query.id)])
-    for p in query.recentProgress:
+    for p in progress.values():
         rows = int(p.get("numInputRows") or 0)
         if rows:
             report.batches += 1
