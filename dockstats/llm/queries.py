@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockstats.llm import packing, pii, quality, toxicity
+from dockstats.llm import contamination, near_duplicates, packing, passages, pii, quality, token_shards, top_k, toxicity
+from dockstats.session import fresh_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +38,28 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document."""
     return quality.quality_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_k.top_k(table(spark, root, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(table(spark, root, "documents"), n=4, percent=85)
+
+
+def training_order(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' tokens written in training order; where each sequence lies."""
+    return token_shards.write_shards(table(spark, root, "documents"), word_tokenizer(), fresh_dir(spark, "token-shards"), key=1)
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return contamination.contamination_report(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document keeps once passages of 50 words seen before are gone."""
+    return passages.drop_repeated_passages(table(spark, root, "documents"))

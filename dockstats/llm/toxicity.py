@@ -16,6 +16,7 @@ from math import exp
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockstats.llm.chain import forward_backward
 from dockstats.llm.labelled import fold, labelled_sample
@@ -136,7 +137,7 @@ def score_toxicity(docs: DataFrame, field: ToxicField, least: float = 0.5) -> Da
             yield pd.DataFrame(
                 {
                     "doc_id": b["doc_id"],
-                    "score": [float(1 - np.prod(1 - m[m >= 0.05])) for m in each],
+                    "score": [_document_score(m) for m in each],
                     "spans": [_spans(t, m, least) for t, m in zip(b["text"], each, strict=True)],
                 }
             )
@@ -144,6 +145,10 @@ def score_toxicity(docs: DataFrame, field: ToxicField, least: float = 0.5) -> Da
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double, spans {_SPAN}")
 
 
+def _document_score(marginals: np.ndarray) -> float:
+    return float(1 - np.prod(1 - marginals[marginals >= 0.05]))
+
+
 def _spans(text: str | None, marginals: np.ndarray, least: float) -> list[dict]:
     bad = marginals >= least
     if not bad.any():
@@ -172,3 +177,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
         "cast(score >= 0.5 as int) as predicted",
         "spans",
     )
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, rows: int = 2000, limit: float = 0.5) -> DataFrame:
+    """The rows whose score is below ``limit``, unchanged, after training on at
+    most ``rows`` of the labelled documents among them."""
+    field = train_toxicity(labelled_sample(docs, labels, "toxic", rows))
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        emissions = WordValues(shared.value.emission)
+        for texts in batches:
+            marginals, starts = shared.value.marginals(texts, emissions)
+            yield pd.Series([_document_score(marginals[i:j]) for i, j in zip(starts, starts[1:], strict=False)])
+
+    return docs.where(score("text") < limit)
