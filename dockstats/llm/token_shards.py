@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockstats.llm.tokens import TextTokens
+from dockstats.llm.tokens import text_tokens
 from dockstats.session import fresh_dir
 
 ROUNDS = 4
@@ -52,7 +52,7 @@ def cut_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, task, nth = TextTokens(tokenizer), TaskContext.get().partitionId(), 0
+        tokens, task, nth = text_tokens(tokenizer), TaskContext.get().partitionId(), 0
         buffer, inside = b"", []  # what is not cut yet, and whose tokens it holds
 
         def row(part: bytes) -> tuple:

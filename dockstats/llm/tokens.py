@@ -1,33 +1,43 @@
-"""Token ids of whole texts, with each distinct word tokenised once per task."""
+"""Token ids of whole texts, with each distinct word tokenised once per process."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterable
+from functools import cache
 
-import numpy as np
-
-#: Most distinct words whose ids a task keeps; beyond it, it starts afresh.
-KEPT_WORDS = 400_000
+#: Most distinct words whose ids a process keeps; beyond it, it starts afresh.
+KEPT_WORDS = 800_000
 
 # str.split() also splits at these four, which are no white space to a tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Letters that have one lower-case form and never combine with marks after them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$#&%]*)")
 
 
 class TextTokens:
-    """Token ids by a tokenizer file that drops white space.
+    """Token ids by a tokenizer file that lower-cases, drops white space and parts
+    letters from other characters before it looks for tokens.
 
     Such a tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row.
+    are those of its words in a row, and a word's are those of its letters and of
+    the marks after them.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # For lower-case letters alone, without the steps that leave them as they are.
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(self.tokenizer.to_str()) | {"normalizer": None}))
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; none
@@ -39,8 +49,33 @@ class TextTokens:
                 if len(self.known) > KEPT_WORDS:
                     self.known.clear()
                     new = {*words}
-                new = list(new)
-                for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(e.ids, "<u4").tobytes()
+                self._learn(new)
             out.append(b"".join(map(self.known.__getitem__, words)))
         return out
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.parts) > KEPT_WORDS:
+            self.parts.clear()
+        plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN.fullmatch(w))}
+        letters = {a for a, _ in plain.values()}.difference(self.parts)
+        marks = {b for _, b in plain.values()}.difference(self.parts)
+        self._encode(self.letters, letters, self.parts)
+        self._encode(self.tokenizer, marks, self.parts)
+        self._encode(self.tokenizer, words.difference(plain), self.known)
+        for word, (a, b) in plain.items():
+            self.known[word] = self.parts[a] + self.parts[b]
+
+    @staticmethod
+    def _encode(tokenizer, words: set[str], into: dict[str, bytes]) -> None:
+        ordered = list(words)
+        for word, e in zip(ordered, tokenizer.encode_batch_fast(ordered, add_special_tokens=False), strict=True):
+            ids = array("I", e.ids)
+            if sys.byteorder == "big":
+                ids.byteswap()
+            into[word] = ids.tobytes()
+
+
+@cache
+def text_tokens(path: str) -> TextTokens:
+    """The process's own tokenizer for a file, which keeps what it has learnt."""
+    return TextTokens(path)
