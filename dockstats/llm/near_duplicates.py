@@ -9,6 +9,7 @@ share a section are candidates, and their exact similarity decides.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dockstats.llm.components import components
 from dockstats.llm.passages import rolling
-from dockstats.llm.words import WordValues
+from dockstats.llm.words import spaced_words
 from dockstats.session import fresh_dir
 
 BAND = 1.6  # ratio of the sizes in a band; at least 1 / similarity
@@ -28,17 +29,17 @@ BUSY = 200
 SKETCH_WORDS = 16
 
 
-def ngram_sets(texts: pd.Series, n: int, codes: WordValues) -> list[np.ndarray]:
+def ngram_sets(texts: pd.Series, n: int) -> Iterator[np.ndarray]:
     """The distinct n-gram hashes of each text, in lower case (A-Z only); of a
     shorter text its words as one; of a text without words none."""
-    out = []
-    for text in texts:
-        words = codes.of([text.encode("utf-8", "surrogatepass").lower().split() if text else []], np.uint64)[0]
-        length = min(n, len(words))
-        grams = np.unique(rolling(words, length)[: len(words) - length + 1]) if length else words
-        # Shorter texts must not meet n-grams of others.
-        out.append(grams if length in (0, n) else grams ^ np.uint64(0xA5A5A5A5 + length))
-    return out
+    for words, starts in spaced_words(texts, lower=True):
+        grams = rolling(words, n)
+        for start, end in itertools.pairwise(starts.tolist()):
+            if end - start >= n:
+                yield np.unique(grams[start : end - n + 1])
+            else:
+                length = end - start  # shorter texts must not meet n-grams of others
+                yield rolling(words[start:end], length)[: min(1, length)] ^ np.uint64(0xA5A5A5A5 + length)
 
 
 def band_edge(band: int) -> int:
@@ -80,10 +81,9 @@ def set_summaries(docs: DataFrame, n: int) -> DataFrame:
     bit parities whose distance never exceeds the number of n-grams that differ."""
 
     def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordValues(xxhash.xxh64_intdigest)
         for b in batches:
             rows = []
-            for doc_id, grams in zip(b["doc_id"], ngram_sets(b["text"], n, codes), strict=True):
+            for doc_id, grams in zip(b["doc_id"], ngram_sets(b["text"], n), strict=True):
                 bits = np.bincount((grams & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
                 sketch = np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
                 rows.append((doc_id, len(grams), xxhash.xxh128_hexdigest(grams.tobytes()), sketch))
@@ -100,9 +100,8 @@ def _alike(pairs: DataFrame, docs: DataFrame, sums: DataFrame, n: int, percent:
     """The pairs ``a``, ``b`` whose sets are alike."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordValues(xxhash.xxh64_intdigest)
         for b in batches:
-            grams = [g.view(np.int64) for g in ngram_sets(b["text"], n, codes)]
+            grams = [g.view(np.int64) for g in ngram_sets(b["text"], n)]
             yield pd.DataFrame({"doc_id": b["doc_id"], "grams": grams})
 
     spark = pairs.sparkSession
@@ -138,8 +137,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     (63 or more) in a hundred of their union; a component is named by its smallest
     id. Texts without words are linked with nothing. Rows that repeat an id count
     as copies if their texts are alike. No link between different sets is lost:
-    of a busy section value, first all sets are compared with one of them, and
-    then those still apart with each other. Rows with a null id stay alone.
+    each set is first compared with the smallest id it shares a section with, and
+    then all that share a section and are still apart with each other. Rows with a
+    null id stay alone.
     """
     spark = docs.sparkSession
     set_summaries(docs, n).write.parquet(folder := fresh_dir(spark, "set-summaries"))
@@ -151,9 +151,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     copies = spark.read.parquet(folder)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordValues(xxhash.xxh64_intdigest)
         for b in batches:
-            sets = ngram_sets(b["text"], n, codes)
+            sets = list(ngram_sets(b["text"], n))
             for at in range(0, len(sets), 500):
                 each = [sections(g, percent) for g in sets[at : at + 500]]
                 doc = np.repeat(b["doc_id"].to_numpy()[at : at + 500], [len(k) for k, _ in each])
@@ -174,19 +173,19 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     busy = shared.where(f"n > {BUSY}")
     needed = busy.groupBy("doc_id", "sure").count().where("count >= sure").select("doc_id", "sure")
     shared = shared.where(f"n <= {BUSY}").unionByName(busy.join(needed, ["doc_id", "sure"], "left_semi"))
-    stars = shared.where("doc_id > pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    stars = shared.where("doc_id > pivot").groupBy(F.col("doc_id").alias("b")).agg(F.min("pivot").alias("a"))
     _alike(stars, docs, sums, n, percent).write.parquet(folder := fresh_dir(spark, "links"))
     links = spark.read.parquet(folder)
     groups = components(links)
 
     # What is still apart from its section's largest group meets all others there.
     placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     sizes = placed.groupBy("key", "component").count()
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
     main = main.where("groups > 1").select("key", "main")
-    mixed = placed.join(main, "key").where("doc_id <> pivot")
+    mixed = placed.join(main, "key")
     apart = mixed.where("component <> main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
     others = mixed.select("key", F.col("doc_id").alias("y"), F.col("component").alias("cy"), "main")
     rest = apart.join(others, "key").where("cx <> cy and (cy = main or x < y)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))

@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockstats.llm.words import WordValues
+from dockstats.llm.words import spaced_words
 from dockstats.session import fresh_dir
 
 RUN = 8  # words whose hash is a candidate for the minimiser
@@ -35,6 +34,12 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+def _codes(texts: pd.Series) -> Iterator[np.ndarray]:
+    """The words' hashes of each text."""
+    for words, starts in spaced_words(texts):
+        yield from np.split(words, starts[1:-1])
+
+
 def rolling(codes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` codes from each place on; the last places, which
     have fewer, hold values without meaning."""
@@ -83,12 +88,11 @@ def word_digests(docs: DataFrame, window: int) -> DataFrame:
     """Per document its word count, the digest of its words, and its minimisers."""
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordValues(xxhash.xxh64_intdigest)
         for b in batches:
             rows = []
-            for doc_id, text in zip(b["doc_id"], b["text"], strict=True):
+            for doc_id, text, codes in zip(b["doc_id"], b["text"], _codes(b["text"]), strict=True):
                 words = split_words(text)
-                low, _, _ = packed_runs(codes.of([words], np.uint64)[0], window)
+                low, _, _ = packed_runs(codes, window)
                 rows.append((doc_id, len(words), hashlib.sha256(b" ".join(words)).hexdigest(), np.unique(low).view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "sha256", "lows"])
 
@@ -101,11 +105,9 @@ def repeated_ranges(docs: DataFrame, shared: DataFrame, window: int) -> DataFram
     minimisers worth a look, quiet and busy ones apart."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordValues(xxhash.xxh64_intdigest)
         for b in batches:
             rows = []
-            for doc_id, text, quiet, busy in zip(b["doc_id"], b["text"], b["quiet"], b["busy"], strict=True):
-                words = codes.of([split_words(text)], np.uint64)[0]
+            for doc_id, words, quiet, busy in zip(b["doc_id"], _codes(b["text"]), b["quiet"], b["busy"], strict=True):
                 low, first, count = packed_runs(words, window)
                 packed = words.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
                 signed = low.view(np.int64)
