@@ -26,7 +26,7 @@ from dockstats.session import fresh_dir
 BAND = 1.6  # ratio of the sizes in a band; at least 1 / similarity
 #: A section value that more sets share is busy.
 BUSY = 10
-SKETCH_WORDS = 16
+SKETCH_WORDS = 32
 
 
 def ngram_sets(texts: pd.Series, n: int) -> Iterator[np.ndarray]:

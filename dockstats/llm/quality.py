@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from dockstats.llm.labelled import fold, labelled_sample
-from dockstats.llm.words import MARKS, WordValues, code, sums
+from dockstats.llm.words import MARKS, WordValues, code, slices, sums
 
 BITS = 18
 
@@ -29,9 +29,11 @@ class Quality:
 
     def scores(self, texts: pd.Series, codes: WordValues) -> np.ndarray:
         """The likelihood of label 1 for each text; null counts as empty."""
-        grams, starts = _grams(texts, codes)
-        counts = np.maximum(1, np.diff(starts))
-        return _sigmoid(self.bias + sums(self.weights[grams], starts) / np.sqrt(counts))
+        out = [np.zeros(0)]
+        for part in slices(texts):
+            grams, starts = _grams(part, codes)
+            out.append(sums(self.weights[grams], starts) / np.sqrt(np.maximum(1, np.diff(starts))))
+        return _sigmoid(self.bias + np.concatenate(out))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

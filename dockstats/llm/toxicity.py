@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dockstats.llm.chain import forward_backward
 from dockstats.llm.labelled import fold, labelled_sample
-from dockstats.llm.words import LETTERS, WordValues, code
+from dockstats.llm.words import LETTERS, WordValues, code, slices
 
 BITS = 18
 _SPAN = "array<struct<start:bigint,end:bigint,score:double>>"
@@ -50,12 +50,12 @@ class ToxicField:
         score = sum(self.weights.item(f) for f in _features(word)) + self.weights.item(-1)
         return exp(min(30.0, max(-30.0, score)))
 
-    def marginals(self, texts: pd.Series, emissions: WordValues) -> tuple[np.ndarray, np.ndarray]:
-        """The probability that each word is toxic, and where each text starts."""
-        values, starts = emissions.of([_words(t) for t in texts], np.float64)
-        ahead, back = forward_backward(values, starts[:-1], self.moves)
-        odds = ahead * back
-        return odds / (1 + odds), starts
+    def marginals(self, texts: pd.Series, emissions: WordValues) -> Iterator[np.ndarray]:
+        """For each text the probability that each of its words is toxic."""
+        for part in slices(texts):
+            values, starts = emissions.of([_words(t) for t in part], np.float64)
+            ahead, back = forward_backward(values, starts[:-1], self.moves)
+            yield from np.split(ahead * back / (1 + ahead * back), starts[1:-1])
 
 
 def label_words(words: list[np.ndarray], toxic: np.ndarray, least: int = 3, ratio: float = 20.0) -> list[np.ndarray]:
@@ -132,8 +132,7 @@ def score_toxicity(docs: DataFrame, field: ToxicField, least: float = 0.5) -> Da
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         emissions = WordValues(shared.value.emission)
         for b in batches:
-            marginals, starts = shared.value.marginals(b["text"], emissions)
-            each = [marginals[i:j] for i, j in zip(starts, starts[1:], strict=False)]
+            each = list(shared.value.marginals(b["text"], emissions))
             yield pd.DataFrame(
                 {
                     "doc_id": b["doc_id"],
@@ -189,7 +188,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, rows: int = 2000, limit: floa
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         emissions = WordValues(shared.value.emission)
         for texts in batches:
-            marginals, starts = shared.value.marginals(texts, emissions)
-            yield pd.Series([_document_score(marginals[i:j]) for i, j in zip(starts, starts[1:], strict=False)])
+            yield pd.Series([_document_score(m) for m in shared.value.marginals(texts, emissions)], dtype=float)
 
     return docs.where(score("text") < limit)

@@ -6,10 +6,11 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 #: Most distinct words whose values a task keeps; beyond it, it starts afresh.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 LETTERS = re.compile(r"\w+")
 MARKS = re.compile(r"\w+|[^\w\s]+")
@@ -44,6 +45,12 @@ def code(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
 
 
+def slices(texts: pd.Series, chars: int = 1_000_000) -> Iterator[pd.Series]:
+    """The texts in order, some at a time, so that arrays over words stay small."""
+    size = texts.str.len().fillna(0).cumsum() // chars
+    yield from (part for _, part in texts.groupby(size.to_numpy()))
+
+
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of each text's values; 0 for a text without words."""
     total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
