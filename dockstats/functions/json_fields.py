@@ -1,6 +1,6 @@
 """Typed extraction of declared fields from JSON text.
 
-The text is parsed once into a VARIANT (``try_parse_json``); each declared
+The text is parsed once into a VARIANT (``parse_json``); each declared
 field is then taken only when its JSON type matches the declared type, so a
 quoted ``"7"`` for an int, a number for a string or an object where a number is
 expected all read as null for that field alone, while the other fields survive.
@@ -14,6 +14,23 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+def parse_json(text: Column) -> Column:
+    """The text's JSON value as a VARIANT; null unless the text is exactly one value.
+
+    ``try_parse_json`` stops after the first value. The text is therefore parsed as
+    the first of two array elements, and whatever follows it moves or hides the
+    second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"<end>"]')))
+    return F.transform(
+        F.array(pair),
+        lambda v: F.when(
+            (F.try_variant_get(v, "$[1]", "string") == "<end>") & F.variant_get(v, "$[2]", "variant").isNull(),
+            F.variant_get(v, "$[0]", "variant"),
+        ),
+    )[0]
+
+
 def _json_type(v: Column, path: str) -> Column:
     """The JSON type name of the value at ``path``; null when the key is absent."""
     return F.schema_of_variant(F.variant_get(v, path, "variant"))

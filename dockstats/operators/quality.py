@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstats import schemas
+from dockstats.functions.json_fields import parse_json
 from dockstats.functions.stamps import parse_stamp, utc_date
 from dockstats.sources.landing import non_blank
 
@@ -164,7 +165,7 @@ def line_reason(line: Column) -> Column:
     evaluation even where the optimizer copies it into a pushed-down filter.
     """
     return F.transform(
-        F.array(F.try_parse_json(line)),
+        F.array(parse_json(line)),
         lambda v: F.transform(F.array(_types_of(v)), lambda t: _reason_from_types(t, line))[0],
     )[0]
 

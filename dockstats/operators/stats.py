@@ -73,7 +73,7 @@ def daily_turnover(events: DataFrame) -> DataFrame:
     no group holds more than one day of polls.
     """
     polls = (
-        events.where(F.col("ts").isNotNull() & F.col("available_bikes").isNotNull())
+        events.where(F.col("ts").isNotNull() & F.col("available_bikes").isNotNull() & F.col("stationcode").isNotNull())
         .groupBy("contract", "stationcode", "ts")
         .agg(F.avg("available_bikes").alias("bikes"))
         .withColumn("day", utc_date("ts"))

@@ -288,7 +288,7 @@ STATION_TURNOVER_SQL = f"""
 WITH polls AS (
     SELECT contract, number AS stationcode, ts, CAST(ts AS DATE) AS day, avg(available_bikes) AS bikes
     FROM (SELECT *, {_sql.stamp_ts('collection_timestamp')} AS ts FROM station_snapshots) s
-    WHERE ts IS NOT NULL AND available_bikes IS NOT NULL
+    WHERE ts IS NOT NULL AND available_bikes IS NOT NULL AND number IS NOT NULL
     GROUP BY contract, number, ts),
 steps AS (
     SELECT *, abs(bikes - lag(bikes) OVER (PARTITION BY contract, stationcode, day ORDER BY ts)) AS change

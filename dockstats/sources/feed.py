@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.functions.json_fields import is_array, typed_fields
+from dockstats.functions.json_fields import is_array, parse_json, typed_fields
 from dockstats.functions.stamps import format_stamp
 
 REASON_NULL = "null"
@@ -24,7 +24,7 @@ REASON_NOT_ARRAY = "not_array"
 
 def with_payload_reason(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_v`` (the parsed body) and ``reason`` (null for landable arrays)."""
-    v = F.try_parse_json(F.col(payload))
+    v = parse_json(F.col(payload))
     return df.withColumn("_v", v).withColumn(
         "reason",
         F.when(F.col(payload).isNull(), F.lit(REASON_NULL))

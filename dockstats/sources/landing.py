@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.functions.json_fields import typed_fields
+from dockstats.functions.json_fields import parse_json, typed_fields
 
 
 def non_blank(line: Column) -> Column:
@@ -26,7 +26,7 @@ def parse_snapshot_lines(df: DataFrame, line_col: str = "line", keep: list[str]
     ``keep`` names columns carried through (for example contract, file_name).
     """
     keep = keep or []
-    v = F.try_parse_json(F.col(line_col))
+    v = parse_json(F.col(line_col))
     return (
         df.where(non_blank(F.col(line_col)))
         .select(*keep, v.alias("_v"))
@@ -57,9 +57,10 @@ def read_landing_text(spark: SparkSession, root: str) -> DataFrame:
     """The landing zone's raw lines with ``contract``, ``file_name`` (relative
     to the root) and ``line``."""
     root = root.rstrip("/")
-    df = spark.read.option("basePath", root).text(root)
+    # A declared type keeps folder names such as 0075 as they are.
+    df = spark.read.schema("value string, contract string").option("basePath", root).text(root)
     return df.select(
-        F.col("contract").cast("string").alias("contract"),
+        "contract",
         landed_file_name().alias("file_name"),
         F.col("value").alias("line"),
     )

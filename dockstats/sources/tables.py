@@ -9,16 +9,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``<root>/<name>.parquet`` as a DataFrame (lazy; filters and projections
     reach the Parquet scan)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row-wise work (JSON typing) at least one task per core.
-
-    A large table already arrives in many more splits than there are cores,
-    and is returned unchanged; a table stored as very few row groups is
-    spread round-robin over the cores first.  Batch DataFrames only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

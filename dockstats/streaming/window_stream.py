@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.functions.json_fields import typed_fields
+from dockstats.functions.json_fields import parse_json, typed_fields
 from dockstats.operators.clean import clean_events
 from dockstats.operators.windows import flatten_window, window_stats
 from dockstats.sources.landing import landed_contract, landed_file_name, non_blank
@@ -46,7 +46,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 def snapshot_stream(lines: DataFrame) -> DataFrame:
     """Typed snapshots of a stream of landed lines (blank lines give none)."""
-    v = F.try_parse_json(F.col("line"))
+    v = parse_json(F.col("line"))
     return (
         lines.where(non_blank(F.col("line")))
         .select("contract", "file_name", v.alias("_v"))
@@ -167,7 +167,7 @@ def run_ingest_counts(spark: SparkSession, landing_root: str, results_path: str,
     """Streaming rows per (contract, raw stamp), kept in the checkpoint's
     state; every micro-batch rewrites the (small) count table in full."""
     lines = landing_stream(spark, landing_root, max_files_per_trigger).where(non_blank(F.col("line")))
-    v = F.try_parse_json(F.col("line"))
+    v = parse_json(F.col("line"))
     stamp = F.when(
         F.schema_of_variant(F.variant_get(v, "$.collection_timestamp", "variant")) == "STRING",
         F.variant_get(v, "$.collection_timestamp", "string"),
