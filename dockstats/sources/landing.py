@@ -25,13 +25,14 @@ def parse_snapshot_lines(df: DataFrame, line_col: str = "line", keep: list[str]
 
     ``keep`` names columns carried through (for example contract, file_name).
     """
+    return typed_lines(df.where(non_blank(F.col(line_col))), line_col, keep)
+
+
+def typed_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """One typed snapshot per line; of a blank line all fields are null."""
     keep = keep or []
-    v = parse_json(F.col(line_col))
-    return (
-        df.where(non_blank(F.col(line_col)))
-        .select(*keep, v.alias("_v"))
-        .select(*keep, *typed_fields(F.col("_v"), schemas.SNAPSHOT))
-    )
+    parsed = df.select(*keep, parse_json(F.col(line_col)).alias("_v"))
+    return parsed.select(*keep, *typed_fields(F.col("_v"), schemas.SNAPSHOT))
 
 
 def _percent_decode(c: Column) -> Column:

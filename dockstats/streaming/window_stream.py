@@ -1,34 +1,26 @@
-"""The streaming window job: landed files in, closed windows out.
-
-Landed JSON-lines files are read as a file stream (one or more files per
-micro-batch, oldest first), typed under the declared schema, and averaged
-over 10-minute windows sliding by 5 minutes per station.  A 10-minute
-watermark on the event time closes windows; each closed window is appended
-once to a Parquet results table, whose commit log together with the
-caller-given checkpoint (offsets and window state) makes the output
-exactly-once across restarts.
+"""Streams of landed files, and jobs that Spark's own watermark and state can do.
+
+Landed JSON-lines files are read as a file stream, oldest first. Window averages
+whose late limit follows the order of files are in ``file_windows``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.functions.json_fields import parse_json, typed_fields
-from dockstats.operators.clean import clean_events
+from dockstats.functions.json_fields import parse_json
 from dockstats.operators.windows import flatten_window, window_stats
-from dockstats.sources.landing import landed_contract, landed_file_name, non_blank
+from dockstats.sources.landing import landed_contract, landed_file_name, non_blank, parse_snapshot_lines
 
 # Files older than this relative to the newest one are still read: history
 # replays span days and the default (7 days) would silently skip files.
 _MAX_FILE_AGE = "36500d"
 
 
-def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Raw landed lines as a stream: ``contract``, ``file_name``, ``line``.
+def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw landed lines as a stream: ``contract``, ``file_name``, ``arrived_at``, ``line``.
 
     Files are taken in modification-time order, ``max_files_per_trigger`` per
     micro-batch (``None``: all available).
@@ -40,18 +32,14 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return raw.select(
         landed_contract().alias("contract"),
         landed_file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
     )
 
 
 def snapshot_stream(lines: DataFrame) -> DataFrame:
     """Typed snapshots of a stream of landed lines (blank lines give none)."""
-    v = parse_json(F.col("line"))
-    return (
-        lines.where(non_blank(F.col("line")))
-        .select("contract", "file_name", v.alias("_v"))
-        .select("contract", "file_name", *typed_fields(F.col("_v"), schemas.SNAPSHOT))
-    )
+    return parse_snapshot_lines(lines, keep=["contract", "file_name"])
 
 
 def finalized_window_stats(events: DataFrame, delay: str = schemas.WATERMARK_DELAY) -> DataFrame:
@@ -59,24 +47,6 @@ def finalized_window_stats(events: DataFrame, delay: str = schemas.WATERMARK_DEL
     return flatten_window(window_stats(events.withWatermark("ts", delay)))
 
 
-@dataclass
-class StreamReport:
-    """What a run of the stream did.
-
-    ``dropped_late`` is Spark's count of rows its watermark dropped: late
-    (row, window) pairs after map-side combining, so the late pairs of one
-    window and station within one micro-batch task count once.  The exact
-    number of late pairs per landed file is
-    :func:`dockstats.operators.lateness.late_row_report`.
-    """
-
-    batches: int = 0
-    input_rows: int = 0
-    dropped_late: int = 0
-    query_ids: list = field(default_factory=list)
-
-
-_RETENTION = "spark.sql.streaming.numRecentProgressUpdates"
 _SHUFFLE = "spark.sql.shuffle.partitions"
 
 
@@ -88,57 +58,15 @@ def state_partitions(spark: SparkSession) -> int:
     return max(1, min(cores, int(spark.conf.get(_SHUFFLE))))
 
 
-def _start_and_wait(writer, spark: SparkSession, partitions: int | None = None) -> StreamReport:
-    """Start a query, wait for it to drain what is available, and total its
-    progress (input rows and rows dropped by the watermark).
-
-    The query copies the session's settings when it starts: it keeps every
-    progress update of the run (not only the last hundred) and, on its first
-    start, takes ``partitions`` state partitions; a restart keeps the number
-    recorded in its checkpoint.
-    """
-    overrides = {_RETENTION: str(1 << 30), _SHUFFLE: str(partitions or state_partitions(spark))}
-    previous = {k: spark.conf.get(k, None) for k in overrides}
-    for k, v in overrides.items():
-        spark.conf.set(k, v)
-    try:
-        query = writer.start()
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    # Spark keeps only recent progress updates; collect them while the query
-    # runs (a wait is shorter than a micro-batch), so no batch is missed.
-    progress = {}
-    while True:
-        done = query.awaitTermination(0.2)
-        for p in query.recentProgress:
-            progress[(p.get("batchId"), p.get("timestamp"))] = p
-        if done:
-            break
-    if query.exception() is not None:
-        raise query.exception()
-    report = StreamReport(query_ids=[str(query.id)])
-    for p in progress.values():
-        rows = int(p.get("numInputRows") or 0)
-        if rows:
-            report.batches += 1
-        report.input_rows += rows
-        for op in p.get("stateOperators") or []:
-            report.dropped_late += int(op.get("numRowsDroppedByWatermark") or 0)
-    return report
-
-
 def run_to_end(df: DataFrame, results_path: str, checkpoint: str, output_mode: str = "append",
-               fmt: str = "parquet") -> StreamReport:
+               fmt: str = "parquet") -> None:
     """Run a streaming DataFrame over everything available now, then stop.
 
     Output goes to ``results_path`` (a table with an exactly-once commit log);
     offsets and state live in ``checkpoint``.  Calling it again on the same
     checkpoint resumes where the last run stopped.
     """
+    spark = df.sparkSession
     writer = (
         df.writeStream.outputMode(output_mode)
         .format(fmt)
@@ -146,41 +74,40 @@ def run_to_end(df: DataFrame, results_path: str, checkpoint: str, output_mode: s
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    return _start_and_wait(writer, df.sparkSession)
-
-
-def run_window_stream(
-    spark: SparkSession,
-    landing_root: str,
-    results_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = 1,
-    delay: str = schemas.WATERMARK_DELAY,
-) -> StreamReport:
-    """Land-to-results window job over every file available now; resumable."""
-    events = clean_events(snapshot_stream(landing_stream(spark, landing_root, max_files_per_trigger)))
-    return run_to_end(finalized_window_stats(events, delay), results_path, checkpoint)
+    # A query copies the session's settings when it starts.
+    before = spark.conf.get(_SHUFFLE)
+    spark.conf.set(_SHUFFLE, str(state_partitions(spark)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE, before)
+    query.awaitTermination()
 
 
 def run_ingest_counts(spark: SparkSession, landing_root: str, results_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> StreamReport:
-    """Streaming rows per (contract, raw stamp), kept in the checkpoint's
-    state; every micro-batch rewrites the (small) count table in full."""
+                      max_files_per_trigger: int | None = None) -> None:
+    """Count the rows of every file landed since the last run, per contract and
+    raw stamp. Each micro-batch writes its own counts to a folder named by its
+    number, which a retry replaces; :func:`read_ingest_counts` adds them up."""
     lines = landing_stream(spark, landing_root, max_files_per_trigger).where(non_blank(F.col("line")))
-    v = parse_json(F.col("line"))
-    stamp = F.when(
-        F.schema_of_variant(F.variant_get(v, "$.collection_timestamp", "variant")) == "STRING",
-        F.variant_get(v, "$.collection_timestamp", "string"),
-    )
-    counts = lines.groupBy("contract", stamp.alias("collection_timestamp")).agg(F.count(F.lit(1)).alias("rows"))
+    stamp = F.variant_get(parse_json(F.col("line")), "$.collection_timestamp", "variant")
+    text = F.when(F.schema_of_variant(stamp) == "STRING", F.variant_get(stamp, "$", "string"))
 
-    def overwrite(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(results_path)
+    def count(batch: DataFrame, number: int) -> None:
+        counts = batch.groupBy("contract", "collection_timestamp").agg(F.count("*").alias("rows"))
+        counts.write.mode("overwrite").parquet(f"{results_path}/batch={number}")
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(overwrite)
+    (
+        lines.select("contract", text.alias("collection_timestamp"))
+        .writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    return _start_and_wait(writer, spark)
+
+
+def read_ingest_counts(spark: SparkSession, results_path: str) -> DataFrame:
+    """Rows per contract and raw stamp over all files counted so far."""
+    counts = spark.read.parquet(results_path)
+    return counts.groupBy("contract", "collection_timestamp").agg(F.sum("rows").alias("rows"))

@@ -1,4 +1,4 @@
-"""The stream job over six landed files, one per micro-batch: a row on a
+"""The stream job over six landed files: a row on a
 window boundary, a row sharing a window, a watermark move, a wholly late row,
 a row that loses one window and keeps the other, and still-open windows."""
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dockstats.operators import clean, lateness
 from dockstats.sources.landing import read_landed_snapshots
-from dockstats.streaming.window_stream import run_window_stream
+from dockstats.streaming.file_windows import read_windows, run_window_stream, start_window_stream
+from dockstats.streaming.window_stream import finalized_window_stats, landing_stream, run_to_end, snapshot_stream
 
 FILES = [
     [("10:00", 1, 4, 6), ("10:00", 2, 10, 10)],
@@ -47,8 +48,8 @@ def _write(root, index):
     os.utime(path, (t, t))
 
 
-def _result(spark, path):
-    rows = spark.read.parquet(path).select(
+def _result(spark, windows):
+    rows = windows.select(
         F.date_format(F.to_utc_timestamp("window_start", spark.conf.get("spark.sql.session.timeZone")), "HH:mm"),
         "stationcode", "avg_available_bikes", "avg_available_stands").collect()
     return rows
@@ -63,12 +64,13 @@ def _as_dict(rows):
     return out
 
 
-def test_one_file_per_batch(spark, scratch):
+@pytest.mark.parametrize("files", [1, 2, 1000])
+def test_results_do_not_depend_on_files_per_batch(spark, scratch, files):
     landing = os.path.join(scratch, "landing")
     for i in range(len(FILES)):
         _write(landing, i)
-    report = run_window_stream(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
-    assert _as_dict(_result(spark, os.path.join(scratch, "out"))) == EXPECTED
+    report = run_window_stream(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), files)
+    assert _as_dict(_result(spark, read_windows(spark, os.path.join(scratch, "out")))) == EXPECTED
     assert report.dropped_late == 3
 
 
@@ -80,14 +82,36 @@ def test_restart_writes_each_window_once(spark, scratch):
     for i in range(3, len(FILES)):
         _write(landing, i)
     run_window_stream(spark, landing, out, ck)
-    before = _result(spark, out)
+    before = _result(spark, read_windows(spark, out))
     again = run_window_stream(spark, landing, out, ck)
     assert again.input_rows == 0
-    after = _result(spark, out)
+    after = _result(spark, read_windows(spark, out))
     assert len(after) == len(before)
     assert _as_dict(after) == EXPECTED
 
 
+def test_late_row_in_the_first_file_after_a_restart(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    for i in range(len(FILES)):
+        _write(landing, i)
+        run_window_stream(spark, landing, out, ck)
+    assert _as_dict(_result(spark, read_windows(spark, out))) == EXPECTED
+
+
+def test_stream_runs_until_stopped(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    _write(landing, 0)
+    query, report = start_window_stream(spark, landing, out, ck, processingTime="1 second")
+    query.processAllAvailable()
+    for i in range(1, len(FILES)):
+        _write(landing, i)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert report.dropped_late == 3
+    assert _as_dict(_result(spark, read_windows(spark, out))) == EXPECTED
+
+
 def test_batch_replay_gives_the_same_windows(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for i in range(len(FILES)):
@@ -99,7 +123,7 @@ def test_batch_replay_gives_the_same_windows(spark, scratch):
     events = clean.clean_events(snaps, ["file_name", "arrived_at"])
     out = os.path.join(scratch, "replay")
     lateness.replayed_window_stats(events).write.parquet(out)
-    assert _as_dict(_result(spark, out)) == EXPECTED
+    assert _as_dict(_result(spark, spark.read.parquet(out))) == EXPECTED
     report = {r.file_name.split("/")[-1]: r.late_pairs for r in lateness.late_row_report(events).collect()}
     assert report["part-04.json"] == 3 and sum(report.values()) == 3
 
@@ -129,7 +153,8 @@ def test_new_stream_takes_one_state_partition_per_core(spark, scratch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        run_window_stream(spark, landing, out, ck)
+        events = clean.clean_events(snapshot_stream(landing_stream(spark, landing)))
+        run_to_end(finalized_window_stats(events), out, ck)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     with open(os.path.join(ck, "offsets", "0")) as fh:
@@ -140,7 +165,7 @@ def test_new_stream_takes_one_state_partition_per_core(spark, scratch):
 
 
 def test_ingest_counts_survive_a_restart(spark, scratch):
-    from dockstats.streaming.window_stream import run_ingest_counts
+    from dockstats.streaming.window_stream import read_ingest_counts, run_ingest_counts
 
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     for i in range(3):
@@ -149,9 +174,8 @@ def test_ingest_counts_survive_a_restart(spark, scratch):
     for i in range(3, len(FILES)):
         _write(landing, i)
     run_ingest_counts(spark, landing, out, ck)
-    again = run_ingest_counts(spark, landing, out, ck)
-    assert again.input_rows == 0
-    got = {(r.contract, r.collection_timestamp): r.rows for r in spark.read.parquet(out).collect()}
+    run_ingest_counts(spark, landing, out, ck)
+    got = {(r.contract, r.collection_timestamp): r.rows for r in read_ingest_counts(spark, out).collect()}
     expected = {}
     for rows in FILES:
         for hhmm, *_ in rows:
@@ -162,7 +186,6 @@ def test_ingest_counts_survive_a_restart(spark, scratch):
 
 def test_folder_names_with_special_characters(spark, scratch):
     from dockstats.sources.landing import land_snapshots, read_landed_snapshots
-    from dockstats.streaming.window_stream import landing_stream
 
     # Made-up contract names with characters that folder names escape.
     names = ["a b+c:ü%", "Corabrück", "x=y"]
