@@ -27,6 +27,7 @@ CODE_BYTES = 5  # of each word in a packed string
 #: spread over all tasks, instead of in its bucket.
 BUSY = 1000
 BUCKET_CHARS = 500_000
+SALTS = 32
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -151,9 +152,11 @@ def repeated_ranges(docs: DataFrame, shared: DataFrame, window: int) -> DataFram
         .groupBy(F.pmod(F.xxhash64("low"), F.lit(buckets)))
         .applyInPandas(compare, ranges)
     )
-    busy = packed.where("low is null")
+    # The copies of one window are spread over SALTS tasks as they look up its smallest document.
+    busy = packed.where("low is null").withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)))
     least = busy.groupBy("words").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    one_by_one = busy.join(least, "words").where("doc_id > least").select("doc_id", "start", (F.col("start") + window).alias("end"))
+    least = least.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    one_by_one = busy.join(least, ["words", "salt"]).where("doc_id > least").select("doc_id", "start", (F.col("start") + window).alias("end"))
     return quiet.unionByName(one_by_one)
 
 
