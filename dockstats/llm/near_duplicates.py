@@ -96,14 +96,21 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, sums: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are alike."""
+def _stored_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """``doc_id`` and ``grams`` of the documents named, kept in the shared folder."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             grams = [g.view(np.int64) for g in ngram_sets(b["text"], n)]
             yield pd.DataFrame({"doc_id": b["doc_id"], "grams": grams})
 
+    found = _texts(docs).join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"]).mapInPandas(sets, "doc_id long, grams array<long>")
+    found.write.parquet(folder := fresh_dir(docs.sparkSession, "ngram-sets"))
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _alike(pairs: DataFrame, docs: DataFrame, sums: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are alike."""
     spark = pairs.sparkSession
     side = lambda c: sums.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n{c}"), F.col("sketch").alias(f"s{c}"))
     apart = "aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
@@ -117,10 +124,7 @@ def _alike(pairs: DataFrame, docs: DataFrame, sums: DataFrame, n: int, percent:
     )
     near.write.parquet(folder := fresh_dir(spark, "near-pairs"))
     near = spark.read.parquet(folder)
-    wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = _texts(docs).join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(sets, "doc_id long, grams array<long>")
-    found.write.parquet(folder := fresh_dir(spark, "ngram-sets"))
-    grams = spark.read.parquet(folder)
+    grams = _stored_sets(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")), n)
     both = "size(array_intersect(ga, gb))"
     return (
         near.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("ga")), "a")
@@ -130,6 +134,54 @@ def _alike(pairs: DataFrame, docs: DataFrame, sums: DataFrame, n: int, percent:
     )
 
 
+def _crowd_pairs(crowd: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be alike among sets that share a busy section.
+
+    ``crowd`` has ``key``, ``doc_id``, ``component`` and ``n``, the sets that share
+    the key. Each set is compared with the most typical one of its section, the
+    centre. Two sets near the centre are linked through it. A set far from it can
+    only be like one that differs from the centre in the same n-grams, about half
+    of them or more, so sets meet on the n-grams that set them apart: first those
+    the centre lacks, which few sets share.
+    """
+    weight = crowd.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    typical = F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id")))
+    heads = crowd.join(weight, "doc_id").groupBy("key").agg(typical.alias("head"))
+    # The head of a section gives way to the most typical set that it meets itself.
+    tops = crowd.join(heads, "key").groupBy("doc_id").agg((-F.max("head")["minus_id"]).alias("centre"))
+    centres = heads.select("key", (-F.col("head")["minus_id"]).alias("doc_id")).join(tops, "doc_id").select("key", "centre")
+    members = crowd.join(centres, "key").where("doc_id <> centre").select("centre", "doc_id", "component").distinct()
+    members.write.parquet(folder := fresh_dir(docs.sparkSession, "crowds"))
+    members = docs.sparkSession.read.parquet(folder)
+    grams = _stored_sets(docs, members.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")), n)
+    whole, part = 100 + percent, 100 - percent
+    apart = (
+        members.join(grams, "doc_id")
+        .join(grams.select(F.col("doc_id").alias("centre"), F.col("grams").alias("core")), "centre")
+        .selectExpr(
+            "centre", "doc_id", "component", "size(grams) AS size", "size(core) AS core_size",
+            "concat(array_except(grams, core), array_except(core, grams)) AS apart",
+        )
+        .selectExpr("*", "size(apart) AS m", f"{whole} * size(apart) > {part} * (size + core_size) AS far")
+    )
+    apart.write.parquet(folder := fresh_dir(docs.sparkSession, "apart"))
+    apart = docs.sparkSession.read.parquet(folder)
+
+    def meeting(rows: DataFrame, least: str, name: str) -> DataFrame:
+        """The n-grams of which alike sets share one, if they share ``least`` in all."""
+        least = f"greatest({least}, cast(ceil(m - size * {part} / {percent}) AS int))"
+        return rows.selectExpr(
+            "centre", f"doc_id AS {name}", f"component AS c{name}", f"size AS n{name}", f"m AS m{name}",
+            f"posexplode(slice(apart, 1, m - {least} + 1)) AS (p{name}, gram)",
+        )
+
+    far = meeting(apart.where("far"), "1", "x")
+    every = meeting(apart, f"cast(floor(m * {percent} / {whole}) AS int) + 1", "y")
+    enough = f"{2 * whole} * least(mx - px, my - py) >= {whole} * (mx + my) - {part} * (nx + ny)"
+    met = far.join(every, ["centre", "gram"]).where(f"cx <> cy and {enough}").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return met.unionByName(apart.where("not far").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
+
+
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -138,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     id. Texts without words are linked with nothing. Rows that repeat an id count
     as copies if their texts are alike. No link between different sets is lost:
     each set is first compared with the smallest id it shares a section with, and
-    then all that share a section and are still apart with each other. Rows with a
+    then those that share a section and are still apart with each other. Rows with a
     null id stay alone.
     """
     spark = docs.sparkSession
@@ -178,18 +230,21 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     links = spark.read.parquet(folder)
     groups = components(links)
 
-    # What is still apart from its section's largest group meets all others there.
+    # What is still apart from its section's largest group meets all others there,
+    # in a busy section only those that differ from its centre in the same way.
     placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
     )
     sizes = placed.groupBy("key", "component").count()
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
     main = main.where("groups > 1").select("key", "main")
     mixed = placed.join(main, "key")
+    crowd = _crowd_pairs(mixed.where(f"n > {BUSY}"), docs, n, percent)
+    mixed = mixed.where(f"n <= {BUSY}")
     apart = mixed.where("component <> main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
     others = mixed.select("key", F.col("doc_id").alias("y"), F.col("component").alias("cy"), "main")
     rest = apart.join(others, "key").where("cx <> cy and (cy = main or x < y)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    more = _alike(rest, docs, sums, n, percent)
+    more = _alike(rest.unionByName(crowd), docs, sums, n, percent)
     same = copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     groups = components(links.unionByName(more).unionByName(same)).withColumnRenamed("id", "doc_id")
     return sums.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
