@@ -189,8 +189,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     (63 or more) in a hundred of their union; a component is named by its smallest
     id. Texts without words are linked with nothing. Rows that repeat an id count
     as copies if their texts are alike. No link between different sets is lost:
-    each set is first compared with the smallest id it shares a section with, and
-    then those that share a section and are still apart with each other. Rows with a
+    each set is first compared with the id that comes first in most of its shared
+    sections, and then those that share a section and are still apart with each other. Rows with a
     null id stay alone.
     """
     spark = docs.sparkSession
@@ -225,7 +225,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     busy = shared.where(f"n > {BUSY}")
     needed = busy.groupBy("doc_id", "sure").count().where("count >= sure").select("doc_id", "sure")
     shared = shared.where(f"n <= {BUSY}").unionByName(busy.join(needed, ["doc_id", "sure"], "left_semi"))
-    stars = shared.where("doc_id > pivot").groupBy(F.col("doc_id").alias("b")).agg(F.min("pivot").alias("a"))
+    shares = shared.where("doc_id > pivot").groupBy(F.col("doc_id").alias("b"), "pivot").count()
+    stars = shares.groupBy("b").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("a"))
     _alike(stars, docs, sums, n, percent).write.parquet(folder := fresh_dir(spark, "links"))
     links = spark.read.parquet(folder)
     groups = components(links)
