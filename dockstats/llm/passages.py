@@ -114,12 +114,13 @@ def repeated_ranges(docs: DataFrame, shared: DataFrame, window: int) -> DataFram
                 signed = low.view(np.int64)
                 for i in np.flatnonzero(np.isin(signed, quiet)):
                     end = first[i] + count[i] + window - 1
-                    rows.append((doc_id, signed[i], first[i], packed[first[i] * CODE_BYTES : end * CODE_BYTES]))
+                    rows.append((doc_id, signed[i], False, first[i], packed[first[i] * CODE_BYTES : end * CODE_BYTES]))
                 for i in np.flatnonzero(np.isin(signed, busy)):
                     for at in range(first[i], first[i] + count[i]):
                         own = packed[at * CODE_BYTES : (at + window) * CODE_BYTES]
-                        rows.append((doc_id, None, at, hashlib.blake2b(own, digest_size=16).digest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "low", "start", "words"]).astype({"low": "Int64"})
+                        rows.append((doc_id, signed[i], True, at, hashlib.blake2b(own, digest_size=16).digest()))
+            # No nulls beside the minimisers: pandas would round them to floats.
+            yield pd.DataFrame(rows, columns=["doc_id", "low", "busy", "start", "words"])
 
     size = window * CODE_BYTES
 
@@ -143,17 +144,17 @@ def repeated_ranges(docs: DataFrame, shared: DataFrame, window: int) -> DataFram
 
     found = fresh_dir(docs.sparkSession, "packed-windows")
     with_text = _texts(docs).join(shared, "doc_id")
-    with_text.mapInPandas(pack, "doc_id long, low long, start long, words binary").write.parquet(found)
+    with_text.mapInPandas(pack, "doc_id long, low long, busy boolean, start long, words binary").write.parquet(found)
     packed = docs.sparkSession.read.parquet(found)
     buckets = docs.agg(F.ceil(F.sum(F.length("text").cast("long")) / BUCKET_CHARS)).first()[0] or 1
     ranges = "doc_id long, start long, end long"
     quiet = (
-        packed.where("low is not null")
+        packed.where("not busy")
         .groupBy(F.pmod(F.xxhash64("low"), F.lit(buckets)))
         .applyInPandas(compare, ranges)
     )
     # The copies of one window are spread over SALTS tasks as they look up its smallest document.
-    busy = packed.where("low is null").withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)))
+    busy = packed.where("busy").withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)))
     least = busy.groupBy("words").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     least = least.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     one_by_one = busy.join(least, ["words", "salt"]).where("doc_id > least").select("doc_id", "start", (F.col("start") + window).alias("end"))

@@ -41,3 +41,19 @@ def test_equals_brute_force(spark, monkeypatch, window, busy):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, low int").repartition(4)
     assert sorted(map(tuple, passages.drop_repeated_passages(docs, window).collect())) == brute(rows, window)
     assert passages.drop_repeated_passages(docs.limit(0), window).count() == 0
+
+
+def test_batches_with_and_without_busy_windows(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BUSY", 3)
+    monkeypatch.setattr(passages, "BUCKET_CHARS", 20)
+    words = lambda name, n=30: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(i, f"{words('busy')} {words(f'own{i}x')}") for i in range(6)]
+    rows += [(10, f"{words('quiet')} {words('busy')}"), (11, f"{words('quiet')} {words('else')}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        assert sorted(map(tuple, passages.drop_repeated_passages(docs, 12).collect())) == brute(rows, 12)
+    finally:
+        spark.conf.set(size, before)
