@@ -25,10 +25,16 @@ def exact_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), _BETWEEN), ""), F.array().cast("array<string>"))
 
 
+def _lower(text: Column) -> Column:
+    """All letters in lower case. A capital sigma becomes one of two letters, which
+    depends on its neighbours in the text; here they are one."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def loose_words(text: Column) -> Column:
     """As many words, but with all letters in lower case, which is faster. Equal
     exact words are equal here too."""
-    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
+    return F.array_remove(F.split(_lower(text), _BETWEEN), "")
 
 
 def _kept(df: DataFrame, label: str) -> DataFrame:
@@ -42,7 +48,7 @@ def alignments(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     """Places where an item may lie in a document: ``doc_id``, ``item`` (number of
     the row in ``items``) and ``shift``, the document position of its first word.
     ``items`` has ``item`` and ``words``. Every window that occurs is among them."""
-    terms = items.select("item", F.posexplode(F.transform("words", F.lower)).alias("at", "term"))
+    terms = items.select("item", F.posexplode(F.transform("words", _lower)).alias("at", "term"))
     vocabulary = _kept(terms.select("term").distinct(), "benchmark-terms")
     frequency = _kept(
         docs.select(F.explode(loose_words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").count(),

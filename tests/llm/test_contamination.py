@@ -50,3 +50,9 @@ def test_equals_brute_force(spark):
     assert {r[0]: r for r in rows} == plain and len(rows) >= len(docs)
     assert contamination_report(frame.limit(0), bench).count() == 0
     assert contamination_report(frame, bench.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_capital_sigma(spark):
+    docs, items = [(1, "ένα Α.Σ. γάμμα δύο"), (2, "ΟΔΟΣ.Α")], [(1, "Α.Σ. γάμμα"), (2, "ΟΔΟΣ")]
+    out = contamination_report(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r)[:6] for r in out.collect()) == brute(docs, items)
