@@ -1,10 +1,11 @@
 """Find benchmark texts inside documents with a positional inverted index.
 
-The index holds the postings (document, position) of the rarest term of every
+The index holds the postings (document, position) of the rarest terms of every
 benchmark window, as these lists are the shortest. A posting minus the term's
-place in its benchmark item gives an alignment of the item with the document, and
-the other terms are then looked up at the same alignment. Everything runs as
-DataFrame operations.
+place in its benchmark item gives an alignment of the item with the document.
+The postings of a window's rarest terms are intersected: two of them must agree on
+the alignment, give or take a few words, as after an inserted or missing word. The
+text is then compared at the alignments left. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from dockstats.session import fresh_dir
 
 WINDOW = 13
+RAREST = 3  # terms of each window that have postings
+SLACK = 2  # words by which alignments of one passage may differ
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything in ASCII but digits and lower-case letters parts words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -47,31 +50,49 @@ def _kept(df: DataFrame, label: str) -> DataFrame:
 def alignments(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Places where an item may lie in a document: ``doc_id``, ``item`` (number of
     the row in ``items``) and ``shift``, the document position of its first word.
-    ``items`` has ``item`` and ``words``. Every window that occurs is among them."""
+    There one of a window's rarest terms stands in place, and another at most
+    ``SLACK`` words off. ``items`` has ``item`` and ``words``. Every window that occurs
+    is among them."""
     terms = items.select("item", F.posexplode(F.transform("words", _lower)).alias("at", "term"))
     vocabulary = _kept(terms.select("term").distinct(), "benchmark-terms")
     frequency = _kept(
         docs.select(F.explode(loose_words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").count(),
         "term-counts",
     )
-    # Each window's rarest term; a term that no document has rules its windows out.
+    # Each window's rarest terms. The last needs no alignments of its own: where two agree, one is an earlier one.
     first = F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - window + 1), F.least("at", F.greatest(F.lit(0), F.col("n") - window))))
     rarest = (
         terms.join(frequency, "term", "left")
         .join(items.select("item", F.size("words").alias("n")), "item")
         .select("item", "at", "term", F.coalesce("count", F.lit(0)).alias("count"), first.alias("window"))
         .groupBy("item", "window")
-        .agg(F.min(F.struct("count", "term", "at")).alias("least"))
-        .where("least.count > 0")
-        .select("item", "least.term", "least.at")
-        .distinct()
+        .agg(F.slice(F.array_sort(F.collect_list(F.struct("count", "term", "at"))), 1, RAREST).alias("least"))
+        .select("item", "least", F.explode(F.slice("least", 1, RAREST - 1)).alias("own"))
+        .select("item", "own.term", "own.at", F.expr("filter(least, x -> x.at != own.at)").alias("others"))
+        .groupBy("item", "term", "at")
+        .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
     )
     rarest = _kept(rarest, "rarest-terms")
-    postings = (
-        docs.select("doc_id", F.posexplode(loose_words(F.col("text"))).alias("position", "term"))
-        .join(_kept(rarest.select("term").distinct(), "index-terms"), "term")
+    indexed = rarest.select("term").unionByName(rarest.select(F.explode("others.term").alias("term"))).distinct()
+    postings = _kept(
+        docs.select("doc_id", F.posexplode(loose_words(F.col("text"))).alias("position", "term")).join(_kept(indexed, "index-terms"), "term"),
+        "postings",
     )
-    return _kept(postings, "postings").join(rarest, "term").select("doc_id", "item", (F.col("position") - F.col("at")).alias("shift")).distinct()
+    tried = postings.join(rarest, "term").select("doc_id", "item", (F.col("position") - F.col("at")).alias("shift"), "others")
+    # Positions are looked up by blocks, of which the places within reach touch two at most.
+    block = lambda position: F.floor(position / (2 * SLACK + 1))
+    wanted = tried.select("doc_id", "item", "shift", F.explode("others").alias("other")).select(
+        "doc_id", "item", "shift", F.col("other.term").alias("term"), (F.col("shift") + F.col("other.at")).alias("place")
+    )
+    wanted = wanted.distinct().withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("place") - SLACK), block(F.col("place") + SLACK)))))
+    near = postings.withColumn("block", block(F.col("position"))).alias("p")
+    met = wanted.alias("t").join(
+        near,
+        F.expr(f"t.doc_id = p.doc_id and t.term = p.term and t.block = p.block and abs(p.position - t.place) <= {SLACK}"),
+        "left_semi",
+    )
+    alone = tried.where("size(others) = 0")  # items of one word
+    return met.select("doc_id", "item", "shift").unionByName(alone.select("doc_id", "item", "shift")).distinct()
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -80,8 +101,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     A window is ``window`` consecutive words of an item, or all words of a shorter
     one. Returns per document ``n_words``, ``n_hit`` (words inside occurring
     windows), ``item_ids`` (items with such windows, as sorted text) and
-    ``closest`` (the largest share of an item's words found in place at one
-    alignment, 0 if none was tried; below 1 it shows near matches). Null texts
+    ``closest`` (the largest share of an item's words found at one alignment, 0 if
+    none was tried; it shows near matches). There a word counts in place, or up to
+    ``SLACK`` words off if a neighbour in the item is as far off. Null texts
     have no words, and items without words match nothing. Rows that repeat an id
     are each judged on their own text.
     """
@@ -99,7 +121,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     starts = f"""filter(sequence(greatest(0, -t.shift), least(size(t.item), size(w) - t.shift) - least({window}, size(t.item))),
         s -> s >= 0 and s + t.shift >= 0 and s + t.shift + least({window}, size(t.item)) <= size(w) and s + least({window}, size(t.item)) <= size(t.item)
             and slice(w, s + t.shift + 1, least({window}, size(t.item))) = slice(t.item, s + 1, least({window}, size(t.item))))"""
-    in_place = "size(filter(sequence(0, size(t.item) - 1), i -> get(w, t.shift + i) = t.item[i])) / size(t.item)"
+    off = ", ".join(str(d) for d in sorted(range(-SLACK, SLACK + 1), key=abs))
+    in_place = f"""size(filter(sequence(0, size(t.item) - 1), i -> exists(array({off}), d -> get(w, t.shift + i + d) = t.item[i]
+        and (d = 0 or get(w, t.shift + i + d - 1) = get(t.item, i - 1) or get(w, t.shift + i + d + 1) = get(t.item, i + 1))))) / size(t.item)"""
     found = F.expr(
         f"""transform(array(words), w -> struct(size(w) as n_words, transform(coalesce(tried, array()), t -> struct(
             t.item_id as item_id, {in_place} as share, flatten(transform({starts},

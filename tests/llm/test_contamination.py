@@ -56,3 +56,17 @@ def test_capital_sigma(spark):
     docs, items = [(1, "ένα Α.Σ. γάμμα δύο"), (2, "ΟΔΟΣ.Α")], [(1, "Α.Σ. γάμμα"), (2, "ΟΔΟΣ")]
     out = contamination_report(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(tuple(r)[:6] for r in out.collect()) == brute(docs, items)
+
+
+def test_near_matches(spark):
+    item = [f"w{k}" for k in range(24)]
+    docs = {
+        1: ["x", *item[:12], "new", *item[12:], "y"],
+        2: ["x", *item[:12], *item[13:], "y"],
+        3: ["x", *item, "y"],
+        4: ["x", item[0], *["z"] * 30, item[23]],
+    }
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    out = contamination_report(frame, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    closest = {r.doc_id: round(r.closest, 6) for r in out.collect()}
+    assert closest == {1: 1, 2: round(23 / 24, 6), 3: 1, 4: 0}
