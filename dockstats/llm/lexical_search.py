@@ -119,6 +119,8 @@ def _search(index: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], corp
         ordered.append((terms[rare], (repeats * weights[terms])[rare]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not ordered:
+            return
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ordered)
         for batch in batches:
             part = Postings(batch, corpus)

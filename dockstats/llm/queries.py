@@ -6,8 +6,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from dockstats.llm import contamination, near_duplicates, packing, passages, pii, quality, token_shards, top_k, toxicity
+from pyspark.sql import functions as F
+
+from dockstats.llm import (
+    contamination,
+    lexical_search,
+    near_duplicates,
+    packing,
+    passages,
+    pii,
+    quality,
+    repeated_bytes,
+    source_divergence,
+    token_shards,
+    top_k,
+    toxicity,
+)
 from dockstats.session import fresh_dir
 
 
@@ -63,3 +77,19 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document keeps once passages of 50 words seen before are gone."""
     return passages.drop_repeated_passages(table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.ranked_search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def differing_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and by which terms."""
+    return source_divergence.source_divergence(table(spark, root, "documents"))
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document loses once strings of 50 bytes seen before are gone."""
+    kept = repeated_bytes.drop_repeated_bytes(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,7 +23,7 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray, window: int, seed: int):
         base = int(np.random.default_rng(seed).integers(1 << 40, 1 << 62)) * 2 + 1
-        power = lambda b, n: np.multiply.accumulate(np.concatenate([[1], np.full(n, b, np.uint64)]).astype(np.uint64))
+        power = lambda b, n: np.multiply.accumulate(np.append(np.uint64(1), np.full(n, b, np.uint64)))
         total = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power(pow(base, -1, 1 << 64), len(data))[1:], dtype=np.uint64)
         self.prefix = np.concatenate([[np.uint64(0)], total]) * power(base, len(data))
         self.powers, self.window, self.data = power(base, window), window, data
