@@ -3,7 +3,7 @@ the same tables, at two scales and on the table copy with odd rows."""
 
 import pytest
 
-from dockstats.plans import documents, feed, landing, snapshots
+from dockstats.plans import documents, feed, landing, snapshots, stations
 from tests.compare import assert_matches_sql, duck
 from tests.conftest import data_root
 
@@ -11,7 +11,7 @@ ORDERED = {"snapshot_preview", "window_preview", "station_names", "availability_
 
 
 def _cases():
-    for module in (snapshots, documents, landing, feed):
+    for module in (snapshots, documents, landing, feed, stations):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and hasattr(module, attr[:-4].lower()):
                 yield pytest.param(module, attr[:-4].lower(), attr, id=attr[:-4].lower())
