@@ -25,7 +25,17 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _NUMBERS = re.compile(r"[0-9]++((?:\.[0-9]++){3})?+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
+_IBAN_REST = re.compile(r"(?:\x20?[A-Z0-9]){11,30}+")
+
+#: Characters of an account number by country, from the public IBAN registry.
+_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18
+FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21
+MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25
+SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+"""
+IBAN_LENGTH = {entry[:2]: int(entry[2:]) for entry in _LENGTHS.split()}
 
 #: Words near a span that make each kind likelier, in lower case.
 CONTEXT = {
@@ -59,6 +69,25 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers. Capitals that follow may belong to the next word, so ends
+    between words are tried from the farthest on until the check digits are right
+    and the length is that of the country, where it is known."""
+    at = 0
+    while m := _IBAN_START.search(text, at):
+        start, at = m.start(), m.end()
+        if not (rest := _IBAN_REST.match(text, at)):
+            continue
+        for end in range(rest.end(), at + 11 - 1, -1):
+            if text[end - 1] == " " or text[end : end + 1].isalnum():
+                continue
+            code = text[start:end].replace(" ", "")
+            if len(code) >= 15 and len(code) == IBAN_LENGTH.get(code[:2], len(code)) and mod97(code):
+                yield start, end
+                at = end
+                break
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     done, at = 0, text.find("@")
     while at >= 0:
@@ -89,9 +118,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 found.append(("phone", *m.span()))
-    for m in _IBAN.finditer(text):
-        if 15 <= len(code := m[0].replace(" ", "")) <= 34 and mod97(code):
-            found.append(("iban", *m.span()))
+    found.extend(("iban", *span) for span in _ibans(text))
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [(kind, a, b, _score(text, kind, a, b)) for kind, a, b in found]
 

@@ -56,6 +56,15 @@ def test_checksums_and_context():
     assert pii.mask("to a.b@example.com!", pii.find_spans("to a.b@example.com!")) == "to <email>!"
 
 
+def test_account_numbers_before_capitals():
+    for number in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"):
+        for after in ("", " Please pay", " BIC ABCDEF", " A", ", then", " and", " 12 TO GO"):
+            text = f"AB12 TO {number}{after}"
+            assert pii.mask(text, pii.find_spans(text)) == f"AB12 TO <iban>{after}"
+    assert pii.find_spans("DE88370400440532013000 Please") == []
+    pii.find_spans("AB12 " * 50_000)
+
+
 def test_report_over_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "é a@b.cc", None), (3, "é a@b.cc", None), (4, "x" * 50_000, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
