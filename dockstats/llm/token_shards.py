@@ -102,6 +102,9 @@ def write_shards(
     # One row for each task that cut sequences.
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = cut.groupBy("task").count().select("task", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    # Stored, so that its size is known and the join leaves the tokens in place.
+    tasks.write.parquet(counted := fresh_dir(spark, "sequence-counts"))
+    tasks = spark.read.parquet(counted)
     total = tasks.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
     @F.pandas_udf("long")

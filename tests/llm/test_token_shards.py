@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -30,6 +31,7 @@ def test_shards_hold_every_token(spark, scratch):
     whole = token_shards.read_from(spark, f"{scratch}/a", 0, 10**6, **sizes)
     assert sorted(r.slot for r in index) == [*range(len(whole))]
     assert {r.shard for r in index} == {r.slot // 8 for r in index} and all(r.offset == r.slot % 8 * 32 for r in index)
+    assert all(r.ids_crc32 == zlib.crc32(whole[r.slot].tobytes()) for r in index)
     expected = np.concatenate([np.frombuffer(b, "<u4") for b in TextTokens(TOKENIZER).ids(texts)])
     counts, padded = np.bincount(expected, minlength=50_000), np.bincount(whole.ravel(), minlength=50_000)
     assert (np.delete(counts, 1) == np.delete(padded, 1)).all()
