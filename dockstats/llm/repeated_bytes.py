@@ -29,6 +29,7 @@ BUCKET_BYTES = 1_000_000
 PIECE = 64
 #: Bytes that a bucket sorts at a time.
 SORTED_BYTES = 8_000_000
+CODEC = pa.Codec("zstd", compression_level=1)
 #: Stands for a missing id: later than all others.
 NO_ID = 2**63 - 1
 
@@ -120,9 +121,10 @@ def _send(block: Block, number: int, window: int) -> pa.Table:
     first = np.flatnonzero(np.diff(block.bucket, prepend=-1))
     borders = np.append(first, len(starts)).astype(np.int32)
     data = block.data[ranges(starts, sizes)]
-    offsets = np.append(0, np.cumsum(sizes))[borders].astype(np.int32)
+    offsets = np.append(0, np.cumsum(sizes))[borders]
     lists = (pa.ListArray.from_arrays(pa.array(borders), pa.array(v)) for v in (counts.astype(np.int32), block.piece_ids()[block.sent]))
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    # Neighbouring pieces overlap in part, so packing them saves much of the shuffle.
+    packed = pa.array([CODEC.compress(data[a:b], asbytes=True) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
     columns = [pa.array(block.bucket[first]), pa.array(np.full(len(first), number)), packed, *lists]
     return pa.table(columns, names=["bucket", "block", "data", "counts", "ids"])
 
@@ -158,8 +160,12 @@ def _first_holders(table: pa.Table, window: int) -> pa.Table:
     places among the windows it sent, with that document's id."""
     flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
     counts, ids = flat("counts").astype(np.int64), flat("ids")
-    data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
     sizes = counts + window - 1
+    pieces = np.concatenate([c.value_lengths().to_numpy() for c in table["counts"].chunks])
+    rows = np.append(0, np.cumsum(pieces))
+    length = np.diff(np.append(0, np.cumsum(sizes))[rows]).tolist()
+    data = b"".join(CODEC.decompress(d, n, asbytes=True) for d, n in zip(table["data"].to_pylist(), length, strict=True))
+    data = np.frombuffer(data, np.uint8)
     starts = ranges(np.cumsum(sizes) - sizes, counts)
     own = np.repeat(ids, counts)
     least = own.copy()
@@ -167,8 +173,7 @@ def _first_holders(table: pa.Table, window: int) -> pa.Table:
         if len(places):
             new = np.flatnonzero(np.diff(group, prepend=-1))
             least[places] = np.minimum.reduceat(own[places], new)[group]
-    pieces = np.concatenate([c.value_lengths().to_numpy() for c in table["counts"].chunks])
-    borders = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(pieces))]
+    borders = np.append(0, np.cumsum(counts))[rows]
     earlier = np.flatnonzero(least < own)
     row = np.searchsorted(borders, earlier, side="right") - 1
     new = np.append(True, (np.diff(earlier) != 1) | (np.diff(least[earlier]) != 0) | (np.diff(row) != 0))[: len(earlier)]
