@@ -11,14 +11,17 @@ Each partition performs one GET for its contract on an executor (with
 ``apiKey`` and ``contract`` query parameters for http(s) URLs, a 10-second
 timeout) and yields ``(contract, collected_at, payload)``.  A failed request
 fails the task with the access key removed from the message, so Spark's
-task retry is the retry policy.  ``url`` may also be a template containing
+task retry is the retry policy.  ``readStream`` polls every contract once per
+micro-batch, so a trigger such as ``processingTime="1 minute"`` sets the pace.  ``url`` may also be a template containing
 ``{contract}``, for example ``file:///recorded/{contract}.json`` to replay
 recorded responses.  The rows feed :func:`dockstats.plans.feed.ingest_payloads`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import time
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = "contract string, collected_at timestamp, payload string"
 
@@ -40,6 +43,9 @@ class StationFeedSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return StationFeedReader(dict(self.options))
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return StationFeedStreamReader(dict(self.options))
+
 
 def _request_url(template: str, contract: str, api_key: str | None) -> str:
     from urllib.parse import urlencode
@@ -77,3 +83,16 @@ class StationFeedReader(DataSourceReader):
         except Exception as exc:
             raise RuntimeError(redact(f"feed request for {partition.contract} failed: {exc}", self.api_key)) from None
         yield (partition.contract, collected_at, body)
+
+
+class StationFeedStreamReader(StationFeedReader, DataSourceStreamReader):
+    """Offsets are times, as the feed only ever tells the present state."""
+
+    def initialOffset(self) -> dict:
+        return {"polled": 0}
+
+    def latestOffset(self) -> dict:
+        return {"polled": time.time_ns()}
+
+    def partitions(self, start: dict, end: dict):
+        return super().partitions()

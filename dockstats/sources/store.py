@@ -35,6 +35,27 @@ def write_results(df: DataFrame, store: Store, table: str, mode: str = "overwrit
     df.write.format(store.fmt).mode(mode).options(**store._opts(table)).save()
 
 
+def write_batch(df: DataFrame, store: Store, table: str, number: int, key: list[str]) -> None:
+    """Append the rows of micro-batch ``number``; a retry of that batch replaces
+    them instead of adding them again.
+
+    Path formats keep a folder ``batch=<number>`` per micro-batch, so every
+    checkpoint needs a table of its own. A document store replaces documents that
+    have the same ``key``.
+    """
+    if store.fmt == "mongodb":
+        replace = {"operationType": "replace", "idFieldList": ",".join(key)}
+        df.write.format(store.fmt).mode("append").options(**store._opts(table), **replace).save()
+    else:
+        options = {**store._opts(table), "path": f"{store._opts(table)['path']}/batch={number}"}
+        df.write.format(store.fmt).mode("overwrite").options(**options).save()
+
+
+def read_batches(spark: SparkSession, store: Store, table: str) -> DataFrame:
+    """Everything that :func:`write_batch` has put into a table."""
+    return read_results(spark, store, table).drop("batch")
+
+
 def read_results(spark: SparkSession, store: Store, table: str) -> DataFrame:
     """Scan a whole result table."""
     return spark.read.format(store.fmt).options(**store._opts(table)).load()

@@ -6,8 +6,9 @@ delay. A micro-batch takes many files at once and gives each its own late limit,
 results depend neither on how files fall into micro-batches nor on restarts.
 
 The caller's checkpoint holds the offsets, the sums of open windows and the event
-times that the next file's limit needs. Each micro-batch writes a results folder
-named by its number, which a retry replaces.
+times that the next file's limit needs. A window is appended to the caller's result
+table once, when no later file can change it. Windows that have ended but may still
+change stand in a small table of their own, which each micro-batch replaces.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from dockstats import schemas
 from dockstats.operators.clean import clean_events
 from dockstats.operators.windows import flatten_window
 from dockstats.sources.landing import typed_lines
+from dockstats.sources.store import Store, read_batches, read_results, write_batch, write_results
 from dockstats.streaming.window_stream import landing_stream
 
 KEYS = ["window", "stationcode", "name"]
 SUMS = ["bikes", "n_bikes", "stands", "n_stands"]
+#: Added to the name of a result table for the windows that may still change.
+PROVISIONAL = "_provisional"
 SLOT_SECONDS = 300  # a slide: all times of a slot lie in the same windows
 
 
@@ -65,7 +69,17 @@ def _late_limits(files: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def _apply(batch: DataFrame, number: int, results_path: str, state: str, delay: str, report: StreamReport) -> None:
+def _averages(sums: DataFrame) -> DataFrame:
+    return flatten_window(
+        sums.select(
+            *KEYS,
+            (F.col("bikes") / F.nullif("n_bikes", F.lit(0))).alias("avg_available_bikes"),
+            (F.col("stands") / F.nullif("n_stands", F.lit(0))).alias("avg_available_stands"),
+        )
+    )
+
+
+def _apply(batch: DataFrame, number: int, store: Store, table: str, state: str, delay: str, report: StreamReport) -> None:
     spark = batch.sparkSession
     own, last = f"{state}/{number % 2}", f"{state}/{(number + 1) % 2}"
     slots = _slots(batch).persist()
@@ -93,14 +107,10 @@ def _apply(batch: DataFrame, number: int, results_path: str, state: str, delay:
     sums = sums.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]).withColumn("closed", closed)
     sums.write.mode("overwrite").parquet(f"{own}/windows")
 
+    sums = spark.read.parquet(f"{own}/windows")
     ended = F.col("window.end") <= files.select(F.max("last_ts") - wait).scalar()
-    rows = spark.read.parquet(f"{own}/windows").where(ended).select(
-        *KEYS,
-        (F.col("bikes") / F.nullif("n_bikes", F.lit(0))).alias("avg_available_bikes"),
-        (F.col("stands") / F.nullif("n_stands", F.lit(0))).alias("avg_available_stands"),
-        (~F.col("closed")).alias("provisional"),
-    )
-    flatten_window(rows).write.mode("overwrite").parquet(f"{results_path}/batch={number}")
+    write_results(_averages(sums.where(~F.col("closed") & ended)), store, table + PROVISIONAL)
+    write_batch(_averages(sums.where("closed")), store, table, number, ["window_start", "stationcode", "name"])
 
     report.batches += 1
     report.input_rows += slots.agg(F.sum("rows")).first()[0] or 0
@@ -111,7 +121,8 @@ def _apply(batch: DataFrame, number: int, results_path: str, state: str, delay:
 def start_window_stream(
     spark: SparkSession,
     landing_root: str,
-    results_path: str,
+    store: Store,
+    table: str,
     checkpoint: str,
     max_files_per_trigger: int = 1000,
     delay: str = schemas.WATERMARK_DELAY,
@@ -123,14 +134,15 @@ def start_window_stream(
     report = StreamReport()
     state = f"{checkpoint.rstrip('/')}/windows"
     writer = landing_stream(spark, landing_root, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, number: _apply(batch, number, results_path, state, delay, report))
+    writer = writer.foreachBatch(lambda batch, number: _apply(batch, number, store, table, state, delay, report))
     return (writer.trigger(**trigger) if trigger else writer).start(), report
 
 
 def run_window_stream(
     spark: SparkSession,
     landing_root: str,
-    results_path: str,
+    store: Store,
+    table: str,
     checkpoint: str,
     max_files_per_trigger: int = 1000,
     delay: str = schemas.WATERMARK_DELAY,
@@ -138,19 +150,13 @@ def run_window_stream(
     """Take every landed file there is now, then stop. Another call with the same
     checkpoint goes on from there."""
     query, report = start_window_stream(
-        spark, landing_root, results_path, checkpoint, max_files_per_trigger, delay, availableNow=True
+        spark, landing_root, store, table, checkpoint, max_files_per_trigger, delay, availableNow=True
     )
     query.awaitTermination()
     return report
 
 
-def read_windows(spark: SparkSession, results_path: str) -> DataFrame:
-    """Every ended window once.
-
-    The next file may still add to windows that only the newest file ended. Those
-    are provisional: the next micro-batch writes them again, and only the newest
-    version counts.
-    """
-    rows = spark.read.parquet(results_path)
-    newest = rows.select(F.max("batch")).scalar()
-    return rows.where(~F.col("provisional") | (F.col("batch") == newest)).drop("provisional", "batch")
+def read_windows(spark: SparkSession, store: Store, table: str) -> DataFrame:
+    """Every ended window once: those appended for good, and those that only the
+    newest file ended, to which the next file may still add."""
+    return read_batches(spark, store, table).unionByName(read_results(spark, store, table + PROVISIONAL))

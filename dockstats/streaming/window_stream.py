@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockstats import schemas
 from dockstats.functions.json_fields import parse_json
@@ -58,8 +59,20 @@ def state_partitions(spark: SparkSession) -> int:
     return max(1, min(cores, int(spark.conf.get(_SHUFFLE))))
 
 
+def start_stateful(writer: DataStreamWriter, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream whose checkpoint, if new, gets ``partitions`` state
+    partitions. On a cluster whose executors have not all registered, name them."""
+    # A query copies the session's settings when it starts.
+    before = spark.conf.get(_SHUFFLE)
+    spark.conf.set(_SHUFFLE, str(partitions or state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE, before)
+
+
 def run_to_end(df: DataFrame, results_path: str, checkpoint: str, output_mode: str = "append",
-               fmt: str = "parquet") -> None:
+               fmt: str = "parquet", partitions: int | None = None) -> None:
     """Run a streaming DataFrame over everything available now, then stop.
 
     Output goes to ``results_path`` (a table with an exactly-once commit log);
@@ -74,14 +87,7 @@ def run_to_end(df: DataFrame, results_path: str, checkpoint: str, output_mode: s
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    # A query copies the session's settings when it starts.
-    before = spark.conf.get(_SHUFFLE)
-    spark.conf.set(_SHUFFLE, str(state_partitions(spark)))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE, before)
-    query.awaitTermination()
+    start_stateful(writer, spark, partitions).awaitTermination()
 
 
 def run_ingest_counts(spark: SparkSession, landing_root: str, results_path: str, checkpoint: str,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockstats.operators import clean, lateness
 from dockstats.sources.landing import read_landed_snapshots
+from dockstats.sources.store import Store, read_batches
 from dockstats.streaming.file_windows import read_windows, run_window_stream, start_window_stream
 from dockstats.streaming.window_stream import finalized_window_stats, landing_stream, run_to_end, snapshot_stream
 
@@ -69,8 +70,8 @@ def test_results_do_not_depend_on_files_per_batch(spark, scratch, files):
     landing = os.path.join(scratch, "landing")
     for i in range(len(FILES)):
         _write(landing, i)
-    report = run_window_stream(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), files)
-    assert _as_dict(_result(spark, read_windows(spark, os.path.join(scratch, "out")))) == EXPECTED
+    report = run_window_stream(spark, landing, Store(scratch), "windows", os.path.join(scratch, "ck"), files)
+    assert _as_dict(_result(spark, read_windows(spark, Store(scratch), "windows"))) == EXPECTED
     assert report.dropped_late == 3
 
 
@@ -78,14 +79,14 @@ def test_restart_writes_each_window_once(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     for i in range(3):
         _write(landing, i)
-    run_window_stream(spark, landing, out, ck)
+    run_window_stream(spark, landing, Store(out), "windows", ck)
     for i in range(3, len(FILES)):
         _write(landing, i)
-    run_window_stream(spark, landing, out, ck)
-    before = _result(spark, read_windows(spark, out))
-    again = run_window_stream(spark, landing, out, ck)
+    run_window_stream(spark, landing, Store(out), "windows", ck)
+    before = _result(spark, read_windows(spark, Store(out), "windows"))
+    again = run_window_stream(spark, landing, Store(out), "windows", ck)
     assert again.input_rows == 0
-    after = _result(spark, read_windows(spark, out))
+    after = _result(spark, read_windows(spark, Store(out), "windows"))
     assert len(after) == len(before)
     assert _as_dict(after) == EXPECTED
 
@@ -94,14 +95,17 @@ def test_late_row_in_the_first_file_after_a_restart(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     for i in range(len(FILES)):
         _write(landing, i)
-        run_window_stream(spark, landing, out, ck)
-    assert _as_dict(_result(spark, read_windows(spark, out))) == EXPECTED
+        run_window_stream(spark, landing, Store(out), "windows", ck)
+    assert _as_dict(_result(spark, read_windows(spark, Store(out), "windows"))) == EXPECTED
+    # The result table itself holds no window twice, and only final averages.
+    final = _as_dict(_result(spark, read_batches(spark, Store(out), "windows")))
+    assert final and final.items() <= EXPECTED.items()
 
 
 def test_stream_runs_until_stopped(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     _write(landing, 0)
-    query, report = start_window_stream(spark, landing, out, ck, processingTime="1 second")
+    query, report = start_window_stream(spark, landing, Store(out), "windows", ck, processingTime="1 second")
     query.processAllAvailable()
     for i in range(1, len(FILES)):
         _write(landing, i)
@@ -109,7 +113,7 @@ def test_stream_runs_until_stopped(spark, scratch):
     assert query.isActive
     query.stop()
     assert report.dropped_late == 3
-    assert _as_dict(_result(spark, read_windows(spark, out))) == EXPECTED
+    assert _as_dict(_result(spark, read_windows(spark, Store(out), "windows"))) == EXPECTED
 
 
 def test_batch_replay_gives_the_same_windows(spark, scratch):
