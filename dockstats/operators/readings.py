@@ -16,7 +16,7 @@ from dockstats.functions.stamps import parse_stamp
 STATION = ["contract", "stationcode"]
 
 
-def _readings(snapshots: DataFrame) -> DataFrame:
+def known_readings(snapshots: DataFrame) -> DataFrame:
     """Snapshots with a station code and a valid time ``ts``."""
     stamped = snapshots.withColumn("ts", parse_stamp("collection_timestamp")).withColumnRenamed("number", "stationcode")
     return stamped.where("ts is not null and stationcode is not null")
@@ -27,7 +27,7 @@ def current_state(snapshots: DataFrame) -> DataFrame:
     newest poll of its contract."""
     order = ["ts", "last_update", "available_bikes", F.col("available_bike_stands").alias("available_stands")]
     order += [F.col("bike_stands").alias("capacity"), "name", "status", F.col("position.lat").alias("lat"), F.col("position.lng").alias("lon")]
-    latest = _readings(snapshots).groupBy(*STATION).agg(F.max(F.struct(*order)).alias("row")).select(*STATION, "row.*")
+    latest = known_readings(snapshots).groupBy(*STATION).agg(F.max(F.struct(*order)).alias("row")).select(*STATION, "row.*")
     newest = F.max("ts").over(Window.partitionBy("contract"))
     behind = F.unix_seconds(newest) - F.unix_seconds("ts")
     columns = ["name", "status", "capacity", "available_bikes", "available_stands", "lat", "lon", "last_update", "ts"]
@@ -40,7 +40,7 @@ def station_versions(snapshots: DataFrame) -> DataFrame:
     A name or capacity that comes back later opens a new version; the last version
     of a station has no end.
     """
-    known = _readings(snapshots).where("name is not null and bike_stands is not null")
+    known = known_readings(snapshots).where("name is not null and bike_stands is not null")
     row = F.max(F.struct("last_update", "name", F.col("bike_stands").alias("capacity"))).alias("row")
     readings = known.groupBy(*STATION, "ts").agg(row).select(*STATION, "ts", "row.name", "row.capacity")
     in_time = Window.partitionBy(*STATION).orderBy("ts")
@@ -66,7 +66,7 @@ def station_outages(snapshots: DataFrame) -> DataFrame:
     readings without a count and missed polls do not end it.
     """
     row = F.max(F.struct("last_update", "available_bikes", "available_bike_stands", "status")).alias("row")
-    readings = _readings(snapshots).groupBy(*STATION, "ts").agg(row)
+    readings = known_readings(snapshots).groupBy(*STATION, "ts").agg(row)
     kinds = F.array(
         F.struct(F.lit("empty").alias("kind"), F.col("row.available_bikes").alias("left")),
         F.struct(F.lit("full").alias("kind"), F.col("row.available_bike_stands").alias("left")),

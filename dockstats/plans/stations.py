@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockstats.operators import readings, rebalancing
+from dockstats.operators import forecast, readings, rebalancing, usage
 from dockstats.plans import _sql
 from dockstats.sources.tables import read_table
 
@@ -100,3 +100,13 @@ FROM ranked GROUP BY contract, number, name"""
 def rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
     """Bikes to drive between the stations of each city, from their latest state."""
     return rebalancing.rebalancing_plan(readings.current_state(_snapshots(spark, root)))
+
+
+def availability_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's bikes in the hour to come, with a test on the last quarter of the hours."""
+    return forecast.availability_forecast(_snapshots(spark, root))
+
+
+def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Stations in four groups by the shape of their day."""
+    return usage.station_usage_clusters(_snapshots(spark, root))
