@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dockstats.llm.components import components
 from dockstats.llm.passages import rolling
+from dockstats.llm.rows import map_documents
 from dockstats.llm.words import spaced_words
 from dockstats.session import fresh_dir
 
@@ -89,7 +90,7 @@ def set_summaries(docs: DataFrame, n: int) -> DataFrame:
                 rows.append((doc_id, len(grams), xxhash.xxh128_hexdigest(grams.tobytes()), sketch))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "sketch"])
 
-    return _texts(docs).mapInPandas(summaries, "doc_id long, n_shingles long, same string, sketch array<long>")
+    return map_documents(_texts(docs), summaries, "n_shingles long, same string, sketch array<long>")
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockstats.llm.rows import map_documents
 from dockstats.llm.words import spaced_words
 from dockstats.session import fresh_dir
 
@@ -97,7 +98,7 @@ def word_digests(docs: DataFrame, window: int) -> DataFrame:
                 rows.append((doc_id, len(words), hashlib.sha256(b" ".join(words)).hexdigest(), np.unique(low).view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "sha256", "lows"])
 
-    return _texts(docs).mapInPandas(digests, "doc_id long, n_words long, sha256 string, lows array<long>")
+    return map_documents(_texts(docs), digests, "n_words long, sha256 string, lows array<long>")
 
 
 def repeated_ranges(docs: DataFrame, shared: DataFrame, window: int) -> DataFrame:

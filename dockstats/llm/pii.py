@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockstats.llm.rows import map_documents
+
 #: Kinds in the order in which spans that start together are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban")
@@ -144,7 +146,6 @@ def mask(text: str, spans: list[tuple[str, int, int, float]], least: float = 0.5
 def pii_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and ``spans``, an array of kind, start,
     end and score. Other columns are left out; every row stays."""
-    kind = docs.schema[key].dataType.simpleString()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -152,13 +153,11 @@ def pii_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
                 [dict(zip(("kind", "start", "end", "score"), s, strict=True)) for s in find_spans(t)]
                 for t in b["text"]
             ]
-            yield pd.DataFrame({"key": b["key"], "spans": spans})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "spans": spans})
 
-    return (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .mapInPandas(scan, f"key {kind}, spans array<struct<kind:string,start:bigint,end:bigint,score:double>>")
-        .withColumnRenamed("key", key)
-    )
+    named = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    spans = "spans array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+    return map_documents(named, scan, spans).withColumnRenamed("doc_id", key)
 
 
 def mask_pii(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from dockstats.llm.labelled import fold, labelled_sample
+from dockstats.llm.rows import map_documents
 from dockstats.llm.words import MARKS, WordValues, code, slices, sums
 
 BITS = 18
@@ -101,14 +102,13 @@ def train_quality(
 def score_quality(docs: DataFrame, model: Quality) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row, texts read whole."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordValues(code)
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "score": shared.value.scores(b["text"], codes)})
 
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double")
+    return map_documents(docs, score, "score double")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, rows: int = 8000) -> DataFrame:

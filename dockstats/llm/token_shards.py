@@ -74,9 +74,11 @@ def cut_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) ->
             yield pd.DataFrame([row(buffer + end * (length - len(buffer) // 4))], columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"task int, nth long, doc_ids array<{kind}>, ids binary, ids_crc32 long"
+    # Ids travel as text: pandas would round large ones beside a null.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        cut, "task int, nth long, doc_ids array<string>, ids binary, ids_crc32 long"
     )
+    return rows.withColumn("doc_ids", F.col("doc_ids").cast(f"array<{kind}>"))
 
 
 def write_shards(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dockstats.llm.chain import forward_backward
 from dockstats.llm.labelled import fold, labelled_sample
+from dockstats.llm.rows import map_documents
 from dockstats.llm.words import LETTERS, WordValues, code, slices
 
 BITS = 18
@@ -127,7 +128,6 @@ def score_toxicity(docs: DataFrame, field: ToxicField, least: float = 0.5) -> Da
     texts have score 0 and no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         emissions = WordValues(shared.value.emission)
@@ -141,7 +141,7 @@ def score_toxicity(docs: DataFrame, field: ToxicField, least: float = 0.5) -> Da
                 }
             )
 
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double, spans {_SPAN}")
+    return map_documents(docs, score, f"score double, spans {_SPAN}")
 
 
 def _document_score(marginals: np.ndarray) -> float:
