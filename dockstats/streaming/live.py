@@ -48,7 +48,8 @@ def start_live_windows(
     """Append each closed window once to ``table`` of the store, until stopped.
 
     ``landing_root`` is where a collector that has been started lands its
-    snapshots. The job goes on from its checkpoint when it is started again.
+    snapshots. The job goes on from its checkpoint when it is started again. Windows
+    that close in the last moments before a stop are stored once more polls come.
     ``partitions`` is the number of state partitions, which a checkpoint keeps for life.
     """
     landed = spark.readStream.schema(schemas.LANDED_SNAPSHOT).json(landing_root)

@@ -44,19 +44,17 @@ def _expected(polls):
 def test_polls_that_come_while_the_stream_runs(spark, scratch):
     polls, landing, recorded = [_poll(i) for i in range(14)], f"{scratch}/landing", f"{scratch}/polls"
     store, query = Store(f"{scratch}/store"), None
-    for part in (polls[:3], polls[3:4], polls[4:9], polls[9:]):
+    for part in (polls[:3], polls[3:4], polls[4:8], polls[8:]):
         spark.createDataFrame(part, POLLS).coalesce(1).write.mode("append").parquet(recorded)
         stream = spark.readStream.schema(POLLS).parquet(recorded)
         start_collector(stream, landing, f"{scratch}/collector", availableNow=True).awaitTermination()
-        if query is None or len(part) == 5:  # the stream is stopped and goes on from its checkpoint
+        if query is None or len(part) == 4:  # the stream is stopped and goes on from its checkpoint
             if query is not None:
                 query.stop()
             query = start_live_windows(spark, landing, store, "windows", f"{scratch}/windows", partitions=2)
         query.processAllAvailable()
         assert query.isActive
     query.stop()
-    # What the stop left undone is taken up by the next run.
-    start_live_windows(spark, landing, store, "windows", f"{scratch}/windows", availableNow=True).awaitTermination()
     rows = read_batches(spark, store, "windows").withColumn("window_start", F.unix_seconds("window_start")).drop("window_end")
     rows = [tuple(r) for r in rows.collect()]
     assert len(rows) == len(set(rows))
