@@ -27,6 +27,7 @@ from dockstats.session import fresh_dir
 BAND = 1.6  # ratio of the sizes in a band; at least 1 / similarity
 #: A section value that more sets share is busy.
 BUSY = 10
+#: Words of 64 bits in the shortest sketch.
 SKETCH_WORDS = 32
 
 
@@ -77,6 +78,17 @@ def sections(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(sure)
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Bit parities of a set, in words of 64. Two or more bits an n-gram, so that
+    sets of any size that are not alike differ in too many; a power of two, so that
+    folding a sketch in half gives the next shorter one."""
+    bits = 64 * SKETCH_WORDS
+    while bits < 2 * len(grams):
+        bits *= 2
+    ones = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((ones % 2).astype(np.uint8)).view(np.int64)
+
+
 def set_summaries(docs: DataFrame, n: int) -> DataFrame:
     """Per document the size of its set, the set's identity, and a short sketch:
     bit parities whose distance never exceeds the number of n-grams that differ."""
@@ -85,9 +97,7 @@ def set_summaries(docs: DataFrame, n: int) -> DataFrame:
         for b in batches:
             rows = []
             for doc_id, grams in zip(b["doc_id"], ngram_sets(b["text"], n), strict=True):
-                bits = np.bincount((grams & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
-                sketch = np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
-                rows.append((doc_id, len(grams), xxhash.xxh128_hexdigest(grams.tobytes()), sketch))
+                rows.append((doc_id, len(grams), xxhash.xxh128_hexdigest(grams.tobytes()), sketch(grams)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "sketch"])
 
     return map_documents(_texts(docs), summaries, "n_shingles long, same string, sketch array<long>")
@@ -110,29 +120,36 @@ def _stored_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, sums: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are alike."""
-    spark = pairs.sparkSession
+def _close(pairs: DataFrame, sums: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that may be alike by size and sketch, kept in the
+    shared folder. The longer of two sketches is folded to the other's length."""
+    fold = "if(size({0}) > size({1}), zip_with(slice({0}, 1, size({1})), slice({0}, size({1}) + 1, size({1})), (x, y) -> x ^ y), {0})"
+    folded = f"zip_with({fold.format('sa', 'sb')}, {fold.format('sb', 'sa')}, (x, y) -> bit_count(x ^ y))"
     side = lambda c: sums.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n{c}"), F.col("sketch").alias(f"s{c}"))
-    apart = "aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
     near = (
         pairs.distinct()
         .join(side("a"), "a")
         .join(side("b"), "b")
         .where(f"least(na, nb) * 100 >= {percent} * greatest(na, nb)")
-        .where(f"{100 + percent} * {apart} <= {100 - percent} * (na + nb)")
+        .where(f"{100 + percent} * aggregate({folded}, 0, (t, x) -> t + x) <= {100 - percent} * (na + nb)")
         .select("a", "b", "na", "nb")
     )
-    near.write.parquet(folder := fresh_dir(spark, "near-pairs"))
-    near = spark.read.parquet(folder)
+    near.write.parquet(folder := fresh_dir(pairs.sparkSession, "near-pairs"))
+    return pairs.sparkSession.read.parquet(folder)
+
+
+def _alike(near: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs of ``near`` whose sets are alike, kept in the shared folder."""
     grams = _stored_sets(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")), n)
     both = "size(array_intersect(ga, gb))"
-    return (
+    alike = (
         near.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("ga")), "a")
         .join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("gb")), "b")
         .where(f"{100 + percent} * {both} >= {percent} * (na + nb)")
         .select("a", "b")
     )
+    alike.write.parquet(folder := fresh_dir(docs.sparkSession, "links"))
+    return docs.sparkSession.read.parquet(folder)
 
 
 def _crowd_pairs(crowd: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -156,6 +173,7 @@ def _crowd_pairs(crowd: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
     members = docs.sparkSession.read.parquet(folder)
     grams = _stored_sets(docs, members.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")), n)
     whole, part = 100 + percent, 100 - percent
+    needed = f"greatest({{}}, cast(ceil(m - size * {part} / {percent}) AS int))"
     apart = (
         members.join(grams, "doc_id")
         .join(grams.select(F.col("doc_id").alias("centre"), F.col("grams").alias("core")), "centre")
@@ -164,16 +182,17 @@ def _crowd_pairs(crowd: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
             "concat(array_except(grams, core), array_except(core, grams)) AS apart",
         )
         .selectExpr("*", "size(apart) AS m", f"{whole} * size(apart) > {part} * (size + core_size) AS far")
+        # Alike sets meet among the first of these n-grams, so the others can go.
+        .withColumn("apart", F.expr(f"slice(apart, 1, m - {needed.format('1')} + 1)"))
     )
     apart.write.parquet(folder := fresh_dir(docs.sparkSession, "apart"))
     apart = docs.sparkSession.read.parquet(folder)
 
     def meeting(rows: DataFrame, least: str, name: str) -> DataFrame:
         """The n-grams of which alike sets share one, if they share ``least`` in all."""
-        least = f"greatest({least}, cast(ceil(m - size * {part} / {percent}) AS int))"
         return rows.selectExpr(
             "centre", f"doc_id AS {name}", f"component AS c{name}", f"size AS n{name}", f"m AS m{name}",
-            f"posexplode(slice(apart, 1, m - {least} + 1)) AS (p{name}, gram)",
+            f"posexplode(slice(apart, 1, m - {needed.format(least)} + 1)) AS (p{name}, gram)",
         )
 
     far = meeting(apart.where("far"), "1", "x")
@@ -228,8 +247,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     shared = shared.where(f"n <= {BUSY}").unionByName(busy.join(needed, ["doc_id", "sure"], "left_semi"))
     shares = shared.where("doc_id > pivot").groupBy(F.col("doc_id").alias("b"), "pivot").count()
     stars = shares.groupBy("b").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("a"))
-    _alike(stars, docs, sums, n, percent).write.parquet(folder := fresh_dir(spark, "links"))
-    links = spark.read.parquet(folder)
+    links = _alike(_close(stars, sums, percent), docs, n, percent)
     groups = components(links)
 
     # What is still apart from its section's largest group meets all others there,
@@ -246,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     apart = mixed.where("component <> main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
     others = mixed.select("key", F.col("doc_id").alias("y"), F.col("component").alias("cy"), "main")
     rest = apart.join(others, "key").where("cx <> cy and (cy = main or x < y)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    more = _alike(rest.unionByName(crowd), docs, sums, n, percent)
+    more = _alike(_close(rest.unionByName(crowd), sums, percent), docs, n, percent)
     same = copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     groups = components(links.unionByName(more).unionByName(same)).withColumnRenamed("id", "doc_id")
     return sums.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from dockstats.llm import near_duplicates
@@ -54,3 +55,19 @@ def test_empty_table_and_long_chain(spark):
     random.Random(1).shuffle(chain)
     links = spark.createDataFrame([*zip(chain, chain[1:], strict=False), (50, 50), (61, 60), (60, 61)], "a long, b long")
     assert sorted(map(tuple, components(links).collect())) == [(i, 0) for i in range(40)] + [(60, 60), (61, 60)]
+
+
+def test_sketches_tell_long_sets_apart():
+    """Only sets that the sketches let through travel whole, so those of long texts must be as sharp."""
+    rng = np.random.default_rng(3)
+    for size in (100, 3_000, 40_000):
+        a, other = rng.integers(0, 2**63, size, np.uint64), rng.integers(0, 2**63, size, np.uint64)
+        bits = lambda s: int(np.bitwise_count(s.view(np.uint64)).sum())
+        for share, alike in ((0.95, True), (0.6, False)):
+            kept = int(size * share)
+            x, y = near_duplicates.sketch(a), near_duplicates.sketch(np.concatenate([a[:kept], other[kept:]]))
+            assert (180 * bits(x ^ y) <= 20 * 2 * size) == alike
+        shorter, longer = near_duplicates.sketch(a[: size // 2 + 1]), near_duplicates.sketch(a)
+        while len(longer) > len(shorter):
+            longer = longer[: len(longer) // 2] ^ longer[len(longer) // 2 :]
+        assert bits(shorter ^ longer) <= size - size // 2 - 1
