@@ -30,6 +30,38 @@ def _interval(delay: str):
     return F.expr(f"INTERVAL {delay}")
 
 
+def two_files_before(files: DataFrame, time: str) -> DataFrame:
+    """Adds ``before``, the greatest ``time`` of the files up to the last but one
+    before each file, and ``newest`` for the last file of all. Files count by
+    ``chunk``, then ``arrived_at`` and ``file_name``."""
+    columns = files.columns
+    in_chunk = Window.partitionBy("chunk").orderBy("arrived_at", "file_name")
+    files = (
+        files.withColumn("j", F.row_number().over(in_chunk))
+        .withColumn("to_j_minus_2", F.max(time).over(in_chunk.rowsBetween(Window.unboundedPreceding, -2)))
+        .withColumn("_last", F.col("j") == F.count(F.lit(1)).over(Window.partitionBy("chunk")))
+    )
+    chunks = files.groupBy("chunk").agg(
+        F.max(time).alias("cmax"),
+        F.max(F.when(~F.col("_last"), F.col(time))).alias("cmax_but_last"),
+    )
+    # One row per non-empty arrival chunk: its size follows the time span
+    # covered, not the data volume.
+    order = Window.orderBy("chunk")
+    chunks = chunks.withColumn("P", F.max("cmax").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    chunks = chunks.withColumn("Q", F.greatest(F.lag("P", 1).over(order), F.lag("cmax_but_last", 1).over(order)))
+    chunks = chunks.withColumn("_final", F.lead("chunk").over(order).isNull())
+    joined = files.join(chunks.select("chunk", "P", "Q", "_final"), "chunk")
+    # Greatest time over files 1..k-2: within the chunk for j >= 3, the chunk
+    # prefix for j = 2, and the prefix without the last earlier file for j = 1.
+    through_k_minus_2 = (
+        F.when(F.col("j") >= 3, F.greatest("P", "to_j_minus_2"))
+        .when(F.col("j") == 2, F.col("P"))
+        .otherwise(F.col("Q"))
+    )
+    return joined.select(*columns, through_k_minus_2.alias("before"), (F.col("_last") & F.col("_final")).alias("newest"))
+
+
 def file_watermarks(
     events: DataFrame,
     delay: str = schemas.WATERMARK_DELAY,
@@ -48,38 +80,14 @@ def file_watermarks(
     # session's checkpoint folder) so the event table is scanned once for it.
     shared_dir(events.sparkSession)
     files = files.checkpoint(eager=True)
-    files = files.withColumn("chunk", F.floor(F.unix_seconds("arrived_at") / F.lit(chunk_seconds)))
-    in_chunk = Window.partitionBy("chunk").orderBy("arrived_at", "file_name")
-    files = (
-        files.withColumn("j", F.row_number().over(in_chunk))
-        .withColumn("to_j_minus_2", F.max("fmax").over(in_chunk.rowsBetween(Window.unboundedPreceding, -2)))
-        .withColumn("_last", F.col("j") == F.count(F.lit(1)).over(Window.partitionBy("chunk")))
-    )
-    chunks = files.groupBy("chunk").agg(
-        F.max("fmax").alias("cmax"),
-        F.max(F.when(~F.col("_last"), F.col("fmax"))).alias("cmax_but_last"),
-    )
-    # One row per non-empty arrival chunk: its size follows the time span
-    # covered, not the data volume.
-    order = Window.orderBy("chunk")
-    chunks = chunks.withColumn("P", F.max("cmax").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    chunks = chunks.withColumn("Q", F.greatest(F.lag("P", 1).over(order), F.lag("cmax_but_last", 1).over(order)))
-    joined = files.join(chunks.select("chunk", "P", "Q"), "chunk")
-    # Greatest event time over batches 1..k-2: within the chunk for j >= 3,
-    # the chunk prefix for j = 2, and the prefix without the last earlier file
-    # for j = 1.
-    through_k_minus_2 = (
-        F.when(F.col("j") >= 3, F.greatest("P", "to_j_minus_2"))
-        .when(F.col("j") == 2, F.col("P"))
-        .otherwise(F.col("Q"))
-    )
-    return joined.select(
+    chunk = F.floor(F.unix_seconds("arrived_at") / F.lit(chunk_seconds))
+    return two_files_before(files.withColumn("chunk", chunk), "fmax").select(
         "file_name",
         "arrived_at",
         "rows",
         "null_ts_rows",
         F.col("fmax").alias("max_ts"),
-        (through_k_minus_2 - _interval(delay)).alias("late_before"),
+        (F.col("before") - _interval(delay)).alias("late_before"),
     )
 
 

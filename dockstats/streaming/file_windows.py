@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockstats import schemas
 from dockstats.operators.clean import clean_events
+from dockstats.operators.lateness import DEFAULT_CHUNK_SECONDS, two_files_before
 from dockstats.operators.windows import flatten_window
 from dockstats.sources.landing import typed_lines
 from dockstats.sources.store import Store, read_batches, read_results, write_batch, write_results
@@ -58,15 +59,12 @@ def _slots(lines: DataFrame) -> DataFrame:
 
 
 def _late_limits(files: DataFrame, delay: str) -> DataFrame:
-    """Adds ``late_before``, and ``newest`` for the last file. ``files`` has at most
-    the files of one micro-batch and two rows for all before them."""
-    order = Window.orderBy("place", "arrived_at", "file_name")
-    before = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -2))
-    return files.select(
-        "*",
-        (before - F.expr(f"INTERVAL {delay}")).alias("late_before"),
-        F.lead("place").over(order).isNull().alias("newest"),
-    )
+    """Adds ``late_before``, and ``newest`` for the last file. ``files`` has the files
+    of one micro-batch (``place`` 0) and up to two rows for all before them."""
+    hour = F.floor(F.unix_seconds("arrived_at") / DEFAULT_CHUNK_SECONDS)
+    chunk = F.when(F.col("place") == 0, hour).otherwise(F.col("place") - 2**40)
+    files = two_files_before(files.withColumn("chunk", chunk), "last_ts")
+    return files.withColumn("late_before", F.col("before") - F.expr(f"INTERVAL {delay}")).drop("before", "chunk")
 
 
 def _averages(sums: DataFrame) -> DataFrame:
@@ -93,7 +91,7 @@ def _apply(batch: DataFrame, number: int, store: Store, table: str, state: str,
 
     pairs = (
         slots.where("slot is not null")
-        .join(files.where("place = 0").select("file_name", "late_before"), "file_name")
+        .join(files.where("place = 0").select("file_name", "arrived_at", "late_before"), ["file_name", "arrived_at"])
         .withColumn("window", F.window("slot", schemas.WINDOW_SIZE, schemas.WINDOW_SLIDE))
         .withColumn("late", F.coalesce(F.col("window.end") <= F.col("late_before"), F.lit(False)))
     )
@@ -120,7 +118,7 @@ def _apply(batch: DataFrame, number: int, store: Store, table: str, state: str,
 
 def start_window_stream(
     spark: SparkSession,
-    landing_root: str,
+    landing: str | DataFrame,
     store: Store,
     table: str,
     checkpoint: str,
@@ -129,18 +127,23 @@ def start_window_stream(
     **trigger,
 ) -> tuple[StreamingQuery, StreamReport]:
     """Start the job and return the running query with a report that it keeps
-    current. ``trigger`` is that of a Spark stream, such as
+    current. ``landing`` is the root of a landing zone, or a stream of landed lines
+    with their ``file_name``, ``arrived_at`` and ``line``. A landing zone has a small
+    file per poll, which takes longer to open than to read; a history of many is
+    streamed faster from a table of lines. Each micro-batch of such a stream must hold
+    whole landed files, none older than those before. ``trigger`` is that of a Spark stream, such as
     ``processingTime="1 minute"``; without one it runs until it is stopped."""
     report = StreamReport()
     state = f"{checkpoint.rstrip('/')}/windows"
-    writer = landing_stream(spark, landing_root, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+    lines = landing_stream(spark, landing, max_files_per_trigger) if isinstance(landing, str) else landing
+    writer = lines.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, number: _apply(batch, number, store, table, state, delay, report))
     return (writer.trigger(**trigger) if trigger else writer).start(), report
 
 
 def run_window_stream(
     spark: SparkSession,
-    landing_root: str,
+    landing: str | DataFrame,
     store: Store,
     table: str,
     checkpoint: str,
@@ -150,7 +153,7 @@ def run_window_stream(
     """Take every landed file there is now, then stop. Another call with the same
     checkpoint goes on from there."""
     query, report = start_window_stream(
-        spark, landing_root, store, table, checkpoint, max_files_per_trigger, delay, availableNow=True
+        spark, landing, store, table, checkpoint, max_files_per_trigger, delay, availableNow=True
     )
     query.awaitTermination()
     return report

@@ -102,6 +102,25 @@ def test_late_row_in_the_first_file_after_a_restart(spark, scratch):
     assert final and final.items() <= EXPECTED.items()
 
 
+def test_recorded_lines_stream_like_landed_files(spark, scratch):
+    """A history of landed files, each run adding several of them in one table of lines."""
+    recording, ck = os.path.join(scratch, "recording"), os.path.join(scratch, "ck")
+    dropped = 0
+    for indexes in ([0, 1, 2], [3], [4, 5]):
+        rows = []
+        for i in indexes:
+            for hhmm, station, bikes, stands in FILES[i]:
+                line = {"number": station, "name": f"S{station}", "available_bikes": bikes, "available_bike_stands": stands,
+                        "collection_timestamp": f"20240101_{hhmm.replace(':', '')}00"}
+                rows.append((f"contract=Test/{i}.json", datetime(2024, 1, 1, 12, i, tzinfo=timezone.utc), json.dumps(line)))
+        lines = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, line string")
+        lines.write.mode("append").parquet(recording)
+        stream = spark.readStream.schema(lines.schema).parquet(recording)
+        dropped += run_window_stream(spark, stream, Store(scratch), "windows", ck).dropped_late
+    assert _as_dict(_result(spark, read_windows(spark, Store(scratch), "windows"))) == EXPECTED
+    assert dropped == 3
+
+
 def test_stream_runs_until_stopped(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     _write(landing, 0)
