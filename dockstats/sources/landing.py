@@ -76,8 +76,10 @@ def land_snapshots(df: DataFrame, root: str) -> None:
     """Append snapshots as JSON lines under ``<root>/contract=<contract>/``.
 
     The write appends (never overwrites) and does not de-duplicate; each task
-    writes one file per contract it holds, so no shuffle is spent on layout
-    and a hot contract is spread over many tasks.
+    writes its own files per contract it holds, so no shuffle is spent on layout
+    and a hot contract is spread over many tasks. Files are compressed, as JSON
+    repeats its field names in every line, and kept short enough to be read by
+    many tasks.
     """
     cols = schemas.SNAPSHOT_FIELDS + ["contract"]
     (
@@ -85,6 +87,8 @@ def land_snapshots(df: DataFrame, root: str) -> None:
         .write.mode("append")
         .partitionBy("contract")
         .option("ignoreNullFields", "true")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", 1_000_000)
         .json(root)
     )
 
