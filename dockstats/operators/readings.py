@@ -27,7 +27,12 @@ def current_state(snapshots: DataFrame) -> DataFrame:
     newest poll of its contract."""
     order = ["ts", "last_update", "available_bikes", F.col("available_bike_stands").alias("available_stands")]
     order += [F.col("bike_stands").alias("capacity"), "name", "status", F.col("position.lat").alias("lat"), F.col("position.lng").alias("lon")]
-    latest = known_readings(snapshots).groupBy(*STATION).agg(F.max(F.struct(*order)).alias("row")).select(*STATION, "row.*")
+    known = known_readings(snapshots)
+    # Comparing whole rows sorts them, so only those at a station's last time are compared.
+    last = known.groupBy(*STATION).agg(F.max("ts").alias("last"))
+    last = last.select(F.col("contract").alias("of_contract"), F.col("stationcode").alias("of_station"), "last")
+    known = known.join(F.broadcast(last), F.expr("contract <=> of_contract and stationcode = of_station and ts = last"))
+    latest = known.groupBy(*STATION).agg(F.max(F.struct(*order)).alias("row")).select(*STATION, "row.*")
     newest = F.max("ts").over(Window.partitionBy("contract"))
     behind = F.unix_seconds(newest) - F.unix_seconds("ts")
     columns = ["name", "status", "capacity", "available_bikes", "available_stands", "lat", "lon", "last_update", "ts"]
