@@ -3,9 +3,7 @@ of its name and capacity, its outages, and statistics that count a poll once.
 
 A station is a (contract, code). Where a poll lists it several times, one row is
 chosen by comparing columns in a fixed order, null below every value, so neither
-repeats nor the arrival order of files change a result. The choice is an
-aggregation and starts before the shuffle, so a station listed very often costs
-no more than any other.
+repeats nor the arrival order of files change a result.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +20,13 @@ def known_readings(snapshots: DataFrame) -> DataFrame:
     return stamped.where("ts is not null and stationcode is not null")
 
 
+def _one_reading(known: DataFrame, *order) -> DataFrame:
+    """The greatest ``row`` of ``order`` per station and time. Nearly every reading
+    is a group of its own, so they are dealt out first: comparing whole rows sorts
+    them, and a task that scans large files would hold far more than its share."""
+    return known.repartition(*STATION, "ts").groupBy(*STATION, "ts").agg(F.max(F.struct(*order)).alias("row"))
+
+
 def current_state(snapshots: DataFrame) -> DataFrame:
     """The latest row of every station, and how many seconds it lies behind the
     newest poll of its contract."""
@@ -46,8 +51,7 @@ def station_versions(snapshots: DataFrame) -> DataFrame:
     of a station has no end.
     """
     known = known_readings(snapshots).where("name is not null and bike_stands is not null")
-    row = F.max(F.struct("last_update", "name", F.col("bike_stands").alias("capacity"))).alias("row")
-    readings = known.groupBy(*STATION, "ts").agg(row).select(*STATION, "ts", "row.name", "row.capacity")
+    readings = _one_reading(known, "last_update", "name", F.col("bike_stands").alias("capacity")).select(*STATION, "ts", "row.name", "row.capacity")
     in_time = Window.partitionBy(*STATION).orderBy("ts")
     same = F.lag("name").over(in_time).eqNullSafe(F.col("name")) & F.lag("capacity").over(in_time).eqNullSafe(F.col("capacity"))
     return (
@@ -70,8 +74,7 @@ def station_outages(snapshots: DataFrame) -> DataFrame:
     An outage lasts until the next reading that has a count and shows no outage;
     readings without a count and missed polls do not end it.
     """
-    row = F.max(F.struct("last_update", "available_bikes", "available_bike_stands", "status")).alias("row")
-    readings = known_readings(snapshots).groupBy(*STATION, "ts").agg(row)
+    readings = _one_reading(known_readings(snapshots), "last_update", "available_bikes", "available_bike_stands", "status")
     kinds = F.array(
         F.struct(F.lit("empty").alias("kind"), F.col("row.available_bikes").alias("left")),
         F.struct(F.lit("full").alias("kind"), F.col("row.available_bike_stands").alias("left")),
