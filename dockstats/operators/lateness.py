@@ -128,7 +128,10 @@ def replayed_window_stats(
     keys = list(keys or [])
     marks = file_watermarks(events, delay)
     kept = window_pairs(events, marks).where(~F.col("late"))
-    stats = flatten_window(kept.groupBy("window", *keys, "stationcode", "name").agg(*measures()))
+    # A window has few readings of a station, so adding them up where they are scanned
+    # saves little and would hold most windows of a large file in one task.
+    group = ["window", *keys, "stationcode", "name"]
+    stats = flatten_window(kept.repartition(*group).groupBy(*group).agg(*measures()))
     # The final watermark comes from the per-file maxima, whose aggregation
     # the plan already computes (its exchange is reused), not from a rescan.
     final = marks.select((F.max("max_ts") - _interval(delay)).alias("w"))
