@@ -45,7 +45,9 @@ class StreamReport:
 
 def _slots(lines: DataFrame) -> DataFrame:
     """Sums per file, five-minute slot and station. Rows without a valid time
-    keep their file in the order of arrival."""
+    keep their file in the order of arrival. Lines are dealt out by file before they
+    are parsed, the dearest step, as a table of lines may be read by few tasks."""
+    lines = lines.repartition("file_name", "arrived_at")
     events = clean_events(typed_lines(lines, keep=["file_name", "arrived_at"]), ["file_name", "arrived_at"])
     slot = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / SLOT_SECONDS) * SLOT_SECONDS)
     return events.groupBy("file_name", "arrived_at", slot.alias("slot"), "stationcode", "name").agg(

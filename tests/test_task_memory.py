@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockstats.operators import lateness, readings, rebalancing
 from dockstats.sources.landing import land_snapshots, read_landed_json
+from dockstats.streaming import file_windows
 
 
 @pytest.fixture()
@@ -55,6 +56,14 @@ def test_window_pairs_are_dealt_out_before_they_are_added_up(snapshots):
     assert "Exchange hashpartitioning(window" in plan[plan.rindex("partial_avg") :]
 
 
+def test_streamed_lines_are_dealt_out_before_they_are_parsed(snapshots):
+    lines = snapshots.coalesce(1).select(
+        F.col("name").alias("file_name"), F.timestamp_seconds("last_update").alias("arrived_at"), F.to_json(F.struct("*")).alias("line")
+    )
+    plan = _plan(file_windows._slots(lines))
+    assert "Exchange hashpartitioning" in plan[plan.rindex("HashAggregate") :]
+
+
 def test_landed_files_are_compressed(spark, scratch, snapshots):
     root = os.path.join(scratch, "landing")
     land_snapshots(snapshots, root)
