@@ -82,7 +82,8 @@ def _averages(sums: DataFrame) -> DataFrame:
 def _apply(batch: DataFrame, number: int, store: Store, table: str, state: str, delay: str, report: StreamReport) -> None:
     spark = batch.sparkSession
     own, last = f"{state}/{number % 2}", f"{state}/{(number + 1) % 2}"
-    slots = _slots(batch).persist()
+    _slots(batch).write.mode("overwrite").parquet(f"{own}/slots")
+    slots = spark.read.parquet(f"{own}/slots")
     files = slots.groupBy("file_name", "arrived_at").agg(F.max("last_ts").alias("last_ts")).withColumn("place", F.lit(0))
     if number:
         earlier = spark.read.parquet(f"{last}/files").groupBy("newest").agg(F.max("last_ts").alias("last_ts"))
@@ -115,7 +116,6 @@ def _apply(batch: DataFrame, number: int, store: Store, table: str, state: str,
     report.batches += 1
     report.input_rows += slots.agg(F.sum("rows")).first()[0] or 0
     report.dropped_late += pairs.where("late").agg(F.sum("rows")).first()[0] or 0
-    slots.unpersist()
 
 
 def start_window_stream(
