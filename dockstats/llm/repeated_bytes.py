@@ -1,8 +1,11 @@
 """Remove byte strings that an earlier document already has, wherever they start.
 
-Documents lie in blocks. A block cuts its texts into pieces: runs of windows whose
-least gram is the same, so that equal windows get the same key wherever they occur.
-It sends each different piece once to the bucket of its key. There a suffix sort
+Documents lie in blocks. The least long gram of a window is its mark, so equal windows
+have the same mark wherever they occur. Blocks first compare marks, four bytes for each
+different one. Only windows whose mark another document has too can be repeated.
+
+A block cuts these windows into pieces: runs whose least short gram is the same. It
+sends each different piece once to the bucket of that gram. There a suffix sort
 brings equal windows together, and each block hears which of its windows start in
 an earlier document. However often a passage occurs, a bucket receives it once from
 each block.
@@ -15,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ GRAM = 2 * WORD
 #: Text per block and per bucket, about.
 BLOCK_BYTES = 2_000_000
 BUCKET_BYTES = 1_000_000
+#: Text whose marks are compared in one task, about.
+MARKED_BYTES = 20_000_000
 #: Most windows in a piece.
 PIECE = 64
 #: Bytes that a bucket sorts at a time.
@@ -40,13 +46,16 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def _least_grams(words: np.ndarray, window: int) -> np.ndarray:
+def _least_grams(words: np.ndarray, window: int, gram: int = GRAM) -> np.ndarray:
     """The least gram hash within the window at each place."""
-    codes = (words[: len(words) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[WORD : len(words) - GRAM + 1 + WORD]
-    codes *= np.uint64(0xD6E8FEB86659FD93)
-    codes ^= codes >> np.uint64(32)
+    last = len(words) - gram + 1
+    codes = words[:last] * np.uint64(0x9E3779B97F4A7C15)
+    for offset in range(WORD, gram, WORD):
+        codes ^= words[offset : last + offset]
+        codes *= np.uint64(0xD6E8FEB86659FD93)
+        codes ^= codes >> np.uint64(32)
     codes *= np.uint64(0xD6E8FEB86659FD93)
-    width, size = window - GRAM + 1, 1
+    width, size = window - gram + 1, 1
     while size < width:
         step = min(size, width - size)
         codes = np.minimum(codes[:-step], codes[step:])
@@ -54,6 +63,83 @@ def _least_grams(words: np.ndarray, window: int) -> np.ndarray:
     return codes
 
 
+class Texts(NamedTuple):
+    """The texts of a block in order of id, end to end."""
+
+    ids: np.ndarray
+    data: np.ndarray
+    ends: np.ndarray  #: where each text ends in ``data``
+    words: np.ndarray
+    at: np.ndarray  #: where the windows start
+
+    def ids_at(self, places: np.ndarray) -> np.ndarray:
+        return self.ids[np.searchsorted(self.ends, places, side="right")]
+
+
+def _texts(table: pa.Table, window: int) -> Texts:
+    rows = sorted(zip(table["doc_id"].to_pylist(), table["text"].cast(pa.binary()).to_pylist(), strict=True))
+    ends = np.cumsum([len(t) for _, t in rows], dtype=np.int64)
+    data = np.frombuffer(b"".join(t for _, t in rows), np.uint8)
+    sizes = np.maximum(np.diff(ends, prepend=0) - window + 1, 0)
+    return Texts(np.array([i for i, _ in rows], np.int64), data, ends, big_endian_words(data), ranges(ends - np.diff(ends, prepend=0), sizes))
+
+
+class Marks(NamedTuple):
+    """The different marks of a block's windows, in order."""
+
+    marks: np.ndarray
+    repeated: np.ndarray  #: whether two documents of the block have the mark
+    sizes: np.ndarray  #: of the runs of windows with the same mark
+    mark: np.ndarray  #: of each run, as its place in ``marks``
+
+    def buckets(self, buckets: int) -> np.ndarray:
+        """Ascending, as marks are."""
+        return ((self.marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _marks(texts: Texts, window: int) -> Marks:
+    # Longer grams are rarer, but shorter ones make fewer runs.
+    least = _least_grams(texts.words, window, max(GRAM, window * 2 // 3 // WORD * WORD))[texts.at]
+    first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (np.diff(texts.at) != 1)))
+    # Least values are small ones: spread them over all numbers.
+    marks, index, mark = np.unique(least[first] * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
+    ids, last = texts.ids_at(texts.at[first]), np.zeros(len(marks), np.int64)
+    np.maximum.at(last, mark, np.arange(len(mark)))
+    return Marks(marks, ids[index] != ids[last], np.diff(first, append=len(least)), mark)
+
+
+def _ask(table: pa.Table, window: int, buckets: int) -> pa.Table:
+    """One row per bucket with the block's marks."""
+    texts, block = _texts(table, window), table["block"][0].as_py()
+    rows = []
+    if len(texts.at):
+        marks = _marks(texts, window)
+        bucket = marks.buckets(buckets)
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        parts = np.split(marks.marks.astype("<u4"), first[1:])
+        rows = [{"bucket": b, "block": block, "marks": m.tobytes()} for b, m in zip(bucket[first].tolist(), parts, strict=True)]
+    return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("marks", pa.binary())]))
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For each block which of its marks other blocks have too, a bit each."""
+    parts = [np.frombuffer(m, "<u4") for m in table["marks"].to_pylist()]
+    _, mark, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    shared = np.split(count[mark] > 1, np.cumsum([len(p) for p in parts])[:-1])
+    bits = pa.array([np.packbits(x).tobytes() for x in shared], pa.binary())
+    return pa.table([table["block"], table["bucket"], bits], names=["block", "bucket", "shared"])
+
+
+def _repeatable(texts: Texts, answers: pa.Table, window: int, buckets: int) -> np.ndarray:
+    """The windows whose mark another document has too."""
+    marks = _marks(texts, window)
+    wanted, bucket = marks.repeated, marks.buckets(buckets)
+    for number, bits in zip(answers["bucket"].to_pylist(), answers["shared"].to_pylist(), strict=True):
+        low, high = np.searchsorted(bucket, [number, number + 1])
+        wanted[low:high] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low).astype(bool)
+    return texts.at[np.repeat(wanted[marks.mark], marks.sizes)]
+
+
 class Block(NamedTuple):
     """The texts of a block in order of id, cut into pieces."""
 
@@ -70,21 +156,16 @@ class Block(NamedTuple):
         return self.ids[np.searchsorted(self.ends, self.starts, side="right")]
 
 
-def cut(table: pa.Table, window: int, buckets: int) -> Block:
+def cut(table: pa.Table, answers: pa.Table, window: int, buckets: int, mark_buckets: int) -> Block:
     """The block that holds the rows (``doc_id``, ``text``) of a table."""
-    rows = sorted(zip(table["doc_id"].to_pylist(), table["text"].cast(pa.binary()).to_pylist(), strict=True))
-    ids = np.array([i for i, _ in rows], np.int64)
-    ends = np.cumsum([len(t) for _, t in rows], dtype=np.int64)
-    data = np.frombuffer(b"".join(t for _, t in rows), np.uint8)
-    none = np.zeros(0, np.int64)
-    if len(data) < window:
-        return Block(ids, data, ends, none, none, none, none, none)
-    words = big_endian_words(data)
-    least = _least_grams(words, window)
-    sizes = np.maximum(np.diff(ends, prepend=0) - window + 1, 0)
-    at = ranges(np.append(0, ends[:-1]), sizes)
+    texts = _texts(table, window)
+    ids, data, ends, words, at = texts
+    if len(at):
+        at = _repeatable(texts, answers, window, mark_buckets)
     if not len(at):
+        none = np.zeros(0, np.int64)
         return Block(ids, data, ends, none, none, none, none, none)
+    least = _least_grams(words, window)
     keys = least[at]
     new = np.append(True, (at[1:] != at[:-1] + 1) | (keys[1:] != keys[:-1]))
     run = np.flatnonzero(new)
@@ -226,19 +307,28 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"windows need at least {GRAM} bytes")
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")).cast("long"))).first()[0] or 0
     blocks, buckets = 1 + size // BLOCK_BYTES, 1 + size // BUCKET_BYTES
+    mark_buckets = 1 + size // MARKED_BYTES
     key = F.xxhash64("doc_id", F.octet_length("text"))
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     ).withColumn("block", F.pmod(key, F.lit(blocks)))
+    blocks_of_text = texts.groupBy("block")
 
-    def send(table: pa.Table) -> pa.Table:
-        return _send(cut(table, window, buckets), table["block"][0].as_py(), window)
+    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
+        return _send(cut(table, answers, window, buckets, mark_buckets), table["block"][0].as_py(), window)
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
-        return _remove(cut(table, window, buckets), replies, window)
-
-    sent = texts.groupBy("block").applyInArrow(send, "bucket long, block long, data binary, counts array<int>, ids array<long>")
+        answer = pc.is_valid(replies["shared"])
+        block = cut(table, replies.filter(answer), window, buckets, mark_buckets)
+        return _remove(block, replies.filter(pc.invert(answer)), window)
+
+    asked = blocks_of_text.applyInArrow(lambda table: _ask(table, window, mark_buckets), "bucket long, block long, marks binary")
+    answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, shared binary")
+    sent = blocks_of_text.cogroup(answers.groupBy("block")).applyInArrow(
+        send, "bucket long, block long, data binary, counts array<int>, ids array<long>"
+    )
     replies = sent.groupBy("bucket").applyInArrow(
         lambda table: _first_holders(table, window), "block long, bucket long, at array<int>, length array<int>, first array<long>"
     )
-    return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    replies = replies.unionByName(answers, allowMissingColumns=True)
+    return blocks_of_text.cogroup(replies.groupBy("block")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

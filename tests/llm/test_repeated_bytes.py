@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from dockstats.llm import repeated_bytes
@@ -41,6 +43,7 @@ def odd_rows(rng):
 def test_equals_brute_force(spark, monkeypatch, window, block, sorted_bytes):
     monkeypatch.setattr(repeated_bytes, "BLOCK_BYTES", block)
     monkeypatch.setattr(repeated_bytes, "BUCKET_BYTES", block)
+    monkeypatch.setattr(repeated_bytes, "MARKED_BYTES", 2 * block)
     monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", sorted_bytes)
     rows = odd_rows(random.Random(window + block))
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, block int").repartition(3)
@@ -48,6 +51,17 @@ def test_equals_brute_force(spark, monkeypatch, window, block, sorted_bytes):
     assert sorted(found, key=lambda r: (float("inf") if r[0] is None else r[0], r[1:])) == brute(rows, window)
 
 
+def test_only_windows_that_may_be_repeated_are_sent():
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    common = text(200)
+    tables = [pa.table({"doc_id": [2 * i, 2 * i + 1], "text": [text(5000), text(3000) + common], "block": [i, i]}) for i in range(2)]
+    answers = repeated_bytes._answer(pa.concat_tables([repeated_bytes._ask(t, 50, 1) for t in tables]))
+    for i, table in enumerate(tables):
+        block = repeated_bytes.cut(table, answers.filter(pc.equal(answers["block"], i)), 50, 4, 1)
+        assert 151 <= block.counts.sum() < 200 and set(block.piece_ids()) == {2 * i + 1}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_bytes.drop_repeated_bytes(docs).count() == 0
