@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from dockstats.llm.contamination import contamination_report
+from dockstats.llm.contamination import contamination_report, may_be_among
 
 
 def words(text):
@@ -70,3 +70,21 @@ def test_near_matches(spark):
     out = contamination_report(frame, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
     closest = {r.doc_id: round(r.closest, 6) for r in out.collect()}
     assert closest == {1: 1, 2: round(23 / 24, 6), 3: 1, 4: 0}
+
+
+def test_only_texts_with_alignments_are_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "'some words' as text")
+    marked = may_be_among(docs, spark.range(0, 20_000, 20).selectExpr("id as doc_id"))
+    assert marked.where("not listed and doc_id % 20 = 0").count() == 0
+    assert 1000 <= marked.where("listed").count() < 3000 and marked.count() == 20_000
+    item = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, item), (2, "other words")], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        out = contamination_report(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id: r.n_hit for r in out.collect()} == {1: 13, 2: 0}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The shuffle before the join takes what the broadcast bitmaps let through.
+    assert "BroadcastHashJoin" in plan[plan.index("Exchange hashpartitioning(doc_id") : plan.rindex("Exchange hashpartitioning(doc_id")]
