@@ -10,11 +10,13 @@ from array import array
 from collections.abc import Iterable
 from functools import cache
 
+import numpy as np
+
 #: Most distinct words whose ids a process keeps; beyond it, it starts afresh.
 KEPT_WORDS = 500_000
 
 # str.split() also splits at these four, which are no white space to a tokenizer.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Letters that have one lower-case form and never combine with marks after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$#&%]*)")
 
@@ -35,7 +37,10 @@ class TextTokens:
         self.tokenizer = Tokenizer.from_file(path)
         # For lower-case letters alone, without the steps that leave them as they are.
         self.letters = Tokenizer.from_str(json.dumps(json.loads(self.tokenizer.to_str()) | {"normalizer": None}))
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # They are tokenised together, a line each: one call is faster than one for each.
+        lines = [pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(lines)
+        (self.line_end,) = self.letters.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -44,7 +49,8 @@ class TextTokens:
         for a null text."""
         out = []
         for text in texts:
-            words = re.split(r"[ \t\n\r]+", text) if text and _SEPARATORS.search(text) else (text or "").split()
+            text = text or ""
+            words = re.split(r"[ \t\n\r]+", text) if any(c in text for c in _SEPARATORS) else text.split()
             if new := {*words}.difference(self.known):
                 if len(self.known) > KEPT_WORDS:
                     self.known.clear()
@@ -59,12 +65,21 @@ class TextTokens:
         plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN.fullmatch(w))}
         letters = {a for a, _ in plain.values()}.difference(self.parts)
         marks = {b for _, b in plain.values()}.difference(self.parts)
-        self._encode(self.letters, letters, self.parts)
+        self._encode_lines(letters)
         self._encode(self.tokenizer, marks, self.parts)
         self._encode(self.tokenizer, words.difference(plain), self.known)
         for word, (a, b) in plain.items():
             self.known[word] = self.parts[a] + self.parts[b]
 
+    def _encode_lines(self, letters: set[str]) -> None:
+        ordered = list(letters)
+        (e,) = self.letters.encode_batch_fast(["".join([f"{a}\n" for a in ordered])], add_special_tokens=False)
+        ids = np.array(e.ids, "<u4")
+        data, start = ids.tobytes(), 0
+        for a, end in zip(ordered, (4 * np.flatnonzero(ids == self.line_end)).tolist(), strict=True):
+            self.parts[a] = data[start:end]
+            start = end + 4
+
     @staticmethod
     def _encode(tokenizer, words: set[str], into: dict[str, bytes]) -> None:
         ordered = list(words)
