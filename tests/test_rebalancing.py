@@ -2,9 +2,13 @@
 
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 
-from dockstats.operators.rebalancing import rebalancing_plan
+import numpy as np
+import pandas as pd
+
+from dockstats.operators.rebalancing import _plan_city, rebalancing_plan
 
 
 def metres(a, b):
@@ -35,3 +39,17 @@ def test_equals_serving_pairs_in_order(spark):
     schema = "contract string, stationcode int, status string, available_bikes int, available_stands int, lat double, lon double"
     assert {tuple(r) for r in rebalancing_plan(spark.createDataFrame(rows, schema)).collect()} == expected
     assert rebalancing_plan(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_large_city_does_not_hold_all_pairs():
+    rng, n = np.random.default_rng(1), 3000
+    surplus = np.where(np.arange(n) % 2, 1, -1) * rng.integers(1, 9, n)
+    city = pd.DataFrame({"contract": "A", "stationcode": np.arange(n), "lat": rng.uniform(45, 46, n), "lon": rng.uniform(4, 5, n), "surplus": surplus})
+    tracemalloc.start()
+    try:
+        plan = _plan_city(city)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert plan["bikes"].sum() == min(surplus[surplus > 0].sum(), -surplus[surplus < 0].sum())
+    assert peak < 8 * (n // 2) ** 2  # one number for each pair
