@@ -9,6 +9,7 @@ a document's score and to the offsets of the offending spans.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp
@@ -24,6 +25,8 @@ from dockstats.llm.rows import map_documents
 from dockstats.llm.words import LETTERS, WordValues, code, slices
 
 BITS = 18
+#: Words that training works on at a time, or one text if it is longer.
+PASS_WORDS = 50_000
 _SPAN = "array<struct<start:bigint,end:bigint,score:double>>"
 
 
@@ -95,24 +98,31 @@ def train_toxicity(sample: DataFrame, rounds: int = 15, rate: float = 0.5, l2: f
     used, at = np.unique(np.concatenate(texts), return_inverse=True)
     at = at.reshape(-1, 3)
     starts = np.cumsum([0, *(len(t) for t in texts)])[:-1]
-    inner = np.setdiff1d(np.arange(1, len(truth)), starts)
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (truth[inner - 1].astype(int), truth[inner].astype(int)), 1)
+    within = np.ones(len(truth), bool)
+    within[starts] = False
+    inner = np.flatnonzero(within)
+    seen = np.bincount(2 * truth[inner - 1].astype(int) + truth[inner].astype(int), minlength=4).reshape(2, 2)
+    # Whole texts, some at a time: the arrays of a pass are many times the words.
+    cuts = np.append(starts[np.flatnonzero(np.diff(starts // PASS_WORDS, prepend=-1))], len(truth))
     w, bias, steps, bias_step, move_steps = np.zeros(len(used)), -4.0, np.zeros(len(used)), 0.0, np.zeros((2, 2))
+    miss = np.empty(len(truth))
     for _ in range(rounds):
-        emission = np.exp(np.clip(w[at].sum(1) + bias, -30, 30))
-        factor = np.exp(moves)
-        ahead, back = forward_backward(emission, starts, factor)
-        odds = ahead * back
-        miss = truth - odds / (1 + odds)
+        factor, expected = np.exp(moves), np.zeros(4)
+        for start, end in itertools.pairwise(cuts.tolist()):
+            emission = np.exp(np.clip(w[at[start:end]].sum(1) + bias, -30, 30))
+            ahead, back = forward_backward(emission, np.flatnonzero(~within[start:end]), factor)
+            odds = ahead * back
+            miss[start:end] = truth[start:end] - odds / (1 + odds)
+            i = np.flatnonzero(within[start:end])
+            a, e, b = ahead[i - 1], emission[i], back[i]
+            pair = np.stack([factor[0, 0] + 0 * a, factor[0, 1] * e * b, factor[1, 0] * a, factor[1, 1] * a * e * b])
+            expected += (pair / pair.sum(0)).sum(1)
         slope = sum(np.bincount(at[:, k], miss, len(used)) for k in range(3)) - l2 * len(truth) * w
         steps += slope**2
         w += rate * slope / np.sqrt(steps + 1e-9)
         bias_step += miss.sum() ** 2
         bias += rate * miss.sum() / np.sqrt(bias_step + 1e-9)
-        a, e, b = ahead[inner - 1], emission[inner], back[inner]
-        pair = np.stack([factor[0, 0] + 0 * a, factor[0, 1] * e * b, factor[1, 0] * a, factor[1, 1] * a * e * b])
-        slope = seen - (pair / pair.sum(0)).sum(1).reshape(2, 2)
+        slope = seen - expected.reshape(2, 2)
         move_steps += slope**2
         moves = np.clip(moves + 0.2 * rate * slope / np.sqrt(move_steps + 1e-9), -4, 4)
     weights[used], weights[-1] = w, bias

@@ -4,6 +4,7 @@ The texts are made up: harmless stand-in words play the toxic ones."""
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -75,6 +76,19 @@ def test_toxicity(tables):
     assert found and all(set(f.replace("|", "").split()) <= {"grumbix", "Snarfle"} for f in found)
 
 
+def test_training_holds_little_beside_the_words(spark):
+    rng = random.Random(4)
+    texts = [(" ".join(rng.choices([*PLAIN, "grumbix"] if i % 2 else PLAIN, k=1000)), i % 2) for i in range(400)]
+    sample = spark.createDataFrame(texts, "text string, label int")
+    tracemalloc.start()
+    try:
+        toxicity.train_toxicity(sample, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * 400_000  # bytes for each word
+
+
 def test_quality(tables):
     docs, labels = tables
     scored = quality.quality_scores(docs, labels)
