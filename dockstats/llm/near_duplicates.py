@@ -160,7 +160,7 @@ def _crowd_pairs(crowd: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
     centre. Two sets near the centre are linked through it. A set far from it can
     only be like one that differs from the centre in the same n-grams, about half
     of them or more, so sets meet on the n-grams that set them apart: first those
-    the centre lacks, which few sets share.
+    that fewest others there have, so that common passages bring no pairs together.
     """
     weight = crowd.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     typical = F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id")))
@@ -182,22 +182,27 @@ def _crowd_pairs(crowd: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
             "concat(array_except(grams, core), array_except(core, grams)) AS apart",
         )
         .selectExpr("*", "size(apart) AS m", f"{whole} * size(apart) > {part} * (size + core_size) AS far")
-        # Alike sets meet among the first of these n-grams, so the others can go.
-        .withColumn("apart", F.expr(f"slice(apart, 1, m - {needed.format('1')} + 1)"))
     )
     apart.write.parquet(folder := fresh_dir(docs.sparkSession, "apart"))
     apart = docs.sparkSession.read.parquet(folder)
+    # Each set's n-grams that others there have too, the rarest first.
+    held = apart.select("centre", "doc_id", F.explode("apart").alias("gram"))
+    held = held.withColumn("sets", F.count("*").over(Window.partitionBy("centre", "gram"))).where("sets > 1")
+    common = held.groupBy("centre", "doc_id").agg(F.sort_array(F.collect_list(F.struct("sets", "gram")))["gram"].alias("common"))
+    apart.drop("apart").join(common, ["centre", "doc_id"]).write.parquet(folder := fresh_dir(docs.sparkSession, "common-ngrams"))
+    common = docs.sparkSession.read.parquet(folder)
 
     def meeting(rows: DataFrame, least: str, name: str) -> DataFrame:
-        """The n-grams of which alike sets share one, if they share ``least`` in all."""
+        """The n-grams of which alike sets share one, if they share ``least`` in all,
+        each with the number of those from it on."""
         return rows.selectExpr(
-            "centre", f"doc_id AS {name}", f"component AS c{name}", f"size AS n{name}", f"m AS m{name}",
-            f"posexplode(slice(apart, 1, m - {needed.format(least)} + 1)) AS (p{name}, gram)",
-        )
+            "centre", f"doc_id AS {name}", f"component AS c{name}", f"size AS n{name}", f"m AS m{name}", "size(common) AS held",
+            f"posexplode(slice(common, 1, greatest(0, size(common) - {needed.format(least)} + 1))) AS (place, gram)",
+        ).withColumn(f"r{name}", F.expr("held - place")).drop("held", "place")
 
-    far = meeting(apart.where("far"), "1", "x")
-    every = meeting(apart, f"cast(floor(m * {percent} / {whole}) AS int) + 1", "y")
-    enough = f"{2 * whole} * least(mx - px, my - py) >= {whole} * (mx + my) - {part} * (nx + ny)"
+    far = meeting(common.where("far"), "1", "x")
+    every = meeting(common, f"cast(floor(m * {percent} / {whole}) AS int) + 1", "y")
+    enough = f"{2 * whole} * least(rx, ry) >= {whole} * (mx + my) - {part} * (nx + ny)"
     met = far.join(every, ["centre", "gram"]).where(f"cx <> cy and {enough}").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     return met.unionByName(apart.where("not far").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
 

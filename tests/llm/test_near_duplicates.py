@@ -48,6 +48,14 @@ def test_equals_brute_force(spark, monkeypatch, n, percent, busy):
     assert sorted(map(tuple, near_duplicates.near_duplicate_groups(docs, n, percent).collect())) == brute(rows, n, percent)
 
 
+def test_common_passages_bring_no_pairs_together(spark):
+    words = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(0, words("centre"))] + [(i, f"{words('common')} {words(f'own{i}x')}") for i in range(1, 41)]
+    crowd = spark.createDataFrame([(1, i, i, len(rows)) for i, _ in rows], "key long, doc_id long, component long, n long")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates._crowd_pairs(crowd, docs, 4, 85).count() == 0
+
+
 def test_empty_table_and_long_chain(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
